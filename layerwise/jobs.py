@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from layerwise import schemas as S
 from layerwise.config import require_ansi
-from layerwise.plans import gold, silver
+from layerwise.plans import gold, reports, silver
 from layerwise.sources.raw import read_raw
 
 
@@ -103,3 +103,103 @@ def product_report(spark: SparkSession, folder: str) -> DataFrame:
 def sales_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue and units by year, country and category with all subtotals."""
     return gold.sales_rollup(flat_sales(spark, folder))
+
+
+def monthly_sales_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, customers, orders and units per order month."""
+    return reports.monthly_sales_trend(flat_sales(spark, folder))
+
+
+def running_total_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue with a running total and moving average price within each year."""
+    return reports.running_total_sales(flat_sales(spark, folder))
+
+
+def product_yoy_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's yearly revenue against its average year and the previous year."""
+    return reports.product_yoy_performance(flat_sales(spark, folder))
+
+
+def category_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each category's revenue and share of the total."""
+    return reports.category_share(flat_sales(spark, folder))
+
+
+def product_cost_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Current products per cost band."""
+    return reports.product_cost_segments(dim_products(spark, folder))
+
+
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """VIP, Regular and New customers by spending and relationship length."""
+    return reports.customer_segments(flat_sales(spark, folder))
+
+
+def top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten products by revenue, ties included."""
+    return reports.top_products(flat_sales(spark, folder))
+
+
+def top_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten customers by revenue and the ten with the fewest orders."""
+    return reports.top_customers(flat_sales(spark, folder))
+
+
+def country_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, customers and units by customer country."""
+    return reports.country_sales(flat_sales(spark, folder))
+
+
+def age_group_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and customers by age band at the order date."""
+    return reports.age_group_sales(flat_sales(spark, folder))
+
+
+def gender_marital_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and customers by gender and marital status."""
+    return reports.gender_marital_sales(flat_sales(spark, folder))
+
+
+def shipping_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Late share and days to ship per order month."""
+    return reports.shipping_performance(flat_sales(spark, folder))
+
+
+def order_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """One header row per order number."""
+    return reports.order_totals(fact_sales(spark, folder))
+
+
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers by first-order month and their activity in later months."""
+    return reports.cohort_retention(flat_sales(spark, folder))
+
+
+def repurchase_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """Gaps between consecutive order dates per customer."""
+    return reports.repurchase_intervals(order_totals(spark, folder))
+
+
+def product_cost_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Cost change between consecutive product versions."""
+    return reports.product_cost_history(dim_products(spark, folder))
+
+
+def first_purchase_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Products bought in customers' first orders."""
+    return reports.first_purchase_products(fact_sales(spark, folder))
+
+
+def late_sales_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Late shipment rate per category and product line."""
+    return reports.late_sales_by_product(flat_sales(spark, folder))
+
+
+def customer_profile_report(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per known customer with segment, age, recency and averages."""
+    return reports.customer_profile_report(dim_customers(spark, folder), flat_sales(spark, folder))
+
+
+def approx_revenue_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate revenue quantiles per category."""
+    return reports.approx_revenue_quantiles(flat_sales(spark, folder))
