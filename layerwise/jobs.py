@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from layerwise import schemas as S
 from layerwise.config import require_ansi
-from layerwise.plans import gold, reports, silver
-from layerwise.sources.raw import read_raw
+from layerwise.plans import gold, quality, reports, silver
+from layerwise.sources.raw import RawTables, read_raw
 
 
 def _raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -203,3 +203,113 @@ def customer_profile_report(spark: SparkSession, folder: str) -> DataFrame:
 def approx_revenue_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate revenue quantiles per category."""
     return reports.approx_revenue_quantiles(flat_sales(spark, folder))
+
+
+def _raw_tables(spark: SparkSession, folder: str) -> RawTables:
+    return RawTables.from_folder(spark, folder)
+
+
+def primary_key_violations_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer ids that would break the silver customer key."""
+    return quality.primary_key_violations_customers(_raw_tables(spark, folder))
+
+
+def primary_key_violations_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Product ids that would break the silver product key."""
+    return quality.primary_key_violations_products(_raw_tables(spark, folder))
+
+
+def fanout_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated ERP keys and whether they would fan out a CRM row."""
+    return quality.fanout_keys(_raw_tables(spark, folder))
+
+
+def normalize_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer ids of all three customer tables, normalised."""
+    return quality.normalize_keys(_raw_tables(spark, folder))
+
+
+def standardize_gender(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit of the gender code mapping."""
+    return quality.standardize_gender_audit(_raw_tables(spark, folder))
+
+
+def standardize_marital_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit of the marital status code mapping."""
+    return quality.standardize_marital_status_audit(_raw_tables(spark, folder))
+
+
+def parse_flag(spark: SparkSession, folder: str) -> DataFrame:
+    """Audit of the maintenance flag parsing."""
+    return quality.parse_flag_audit(_raw_tables(spark, folder))
+
+
+def cast_date_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Date texts the strict loads would reject."""
+    return quality.cast_date_failures(_raw_tables(spark, folder))
+
+
+def cast_decimal_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Number texts that do not parse as their target type."""
+    return quality.cast_decimal_failures(_raw_tables(spark, folder))
+
+
+def erp_match_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How well ERP rows match CRM keys, exactly and normalised."""
+    return quality.erp_match_rates(_raw_tables(spark, folder))
+
+
+def erp_orphans(spark: SparkSession, folder: str) -> DataFrame:
+    """ERP keys that match no CRM row."""
+    return quality.erp_orphans(_raw_tables(spark, folder))
+
+
+def product_category_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Versions and category rows per product key."""
+    return quality.product_category_coverage(_raw_tables(spark, folder))
+
+
+def sales_orphans(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales lines pointing to unknown products or customers."""
+    return quality.sales_orphans(_raw_tables(spark, folder))
+
+
+def sales_amount_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed sales lines with a missing, non-positive or inconsistent amount."""
+    return quality.sales_amount_mismatches(silver_sales(spark, folder))
+
+
+def product_version_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Product versions with impossible or conflicting dates."""
+    return quality.product_version_anomalies(dim_products(spark, folder))
+
+
+def column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact profile of every raw column."""
+    return quality.column_profile(_raw_tables(spark, folder))
+
+
+def approx_column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch-based distinct counts of every raw column."""
+    return quality.approx_column_profile(_raw_tables(spark, folder))
+
+
+def hot_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Product keys and customer ids holding at least 1% of sales lines."""
+    return quality.hot_keys(_raw(spark, folder, S.CRM_SALES))
+
+
+def duplicate_sales_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw sales lines sent more than once."""
+    return quality.duplicate_sales_lines(_raw(spark, folder, S.CRM_SALES))
+
+
+def country_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Spellings of country in the ERP locations."""
+    return quality.country_variants(_raw_tables(spark, folder))
+
+
+def customer_enrichment_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver customers missing birth date or country, by cause."""
+    _customers(spark, folder)
+    return quality.customer_enrichment_gaps(_raw_tables(spark, folder))
