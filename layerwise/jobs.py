@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from layerwise import schemas as S
 from layerwise.config import require_ansi
-from layerwise.plans import gold, quality, reports, silver
+from layerwise.plans import cleansing, gold, quality, reports, silver
 from layerwise.sources.raw import RawTables, read_raw
 
 
@@ -313,3 +313,23 @@ def customer_enrichment_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Silver customers missing birth date or country, by cause."""
     _customers(spark, folder)
     return quality.customer_enrichment_gaps(_raw_tables(spark, folder))
+
+
+def cleanse_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """CRM customer rows accepted by the cleansing step."""
+    return cleansing.cleanse_customers(_raw(spark, folder, S.CRM_CUSTOMERS)).accepted
+
+
+def cleanse_customers_rejected(spark: SparkSession, folder: str) -> DataFrame:
+    """CRM customer rows set aside by the cleansing step, with the reason."""
+    return cleansing.cleanse_customers(_raw(spark, folder, S.CRM_CUSTOMERS)).rejected
+
+
+def cleanse_products(spark: SparkSession, folder: str) -> DataFrame:
+    """CRM product rows accepted by the cleansing step."""
+    return cleansing.cleanse_products(_raw(spark, folder, S.CRM_PRODUCTS)).accepted
+
+
+def cleanse_products_rejected(spark: SparkSession, folder: str) -> DataFrame:
+    """CRM product rows set aside by the cleansing step, with the reason."""
+    return cleansing.cleanse_products(_raw(spark, folder, S.CRM_PRODUCTS)).rejected
