@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from layerwise import schemas as S
-from layerwise.config import require_ansi
-from layerwise.plans import cleansing, gold, quality, reports, silver
+from layerwise.config import require_ansi, run_folder
+from layerwise.plans import cleansing, gold, quality, refresh, reports, silver
+from layerwise.plans.storage import Warehouse
 from layerwise.sources.raw import RawTables, read_raw
 
 
@@ -333,3 +334,45 @@ def cleanse_products(spark: SparkSession, folder: str) -> DataFrame:
 def cleanse_products_rejected(spark: SparkSession, folder: str) -> DataFrame:
     """CRM product rows set aside by the cleansing step, with the reason."""
     return cleansing.cleanse_products(_raw(spark, folder, S.CRM_PRODUCTS)).rejected
+
+
+def _fresh_warehouse(spark: SparkSession, folder: str) -> Warehouse:
+    """A new warehouse in the shared folder with bronze filled from the extract tables."""
+    warehouse = Warehouse(spark, run_folder(spark, "warehouse"))
+    warehouse.setup()
+    refresh.load_bronze_tables(warehouse, _raw_tables(spark, folder))
+    return warehouse
+
+
+def warehouse_setup(spark: SparkSession, folder: str) -> DataFrame:
+    """Create the three layers and declare the eight tables if absent (run twice: same result)."""
+    warehouse = Warehouse(spark, run_folder(spark, "warehouse"))
+    warehouse.setup()
+    return warehouse.setup()
+
+
+def silver_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Validate and replace the three silver tables from bronze."""
+    return refresh.silver_refresh(_fresh_warehouse(spark, folder))
+
+
+def gold_views(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the seven gold views over freshly refreshed silver tables."""
+    warehouse = _fresh_warehouse(spark, folder)
+    refresh.silver_refresh(warehouse)
+    return refresh.publish_gold_views(warehouse)
+
+
+# An example analyst statement over the gold views: revenue and margin by country and category.
+EXAMPLE_STATEMENT = """
+SELECT country, category, COUNT(*) AS lines, SUM(revenue) AS revenue, SUM(margin) AS margin
+FROM gold_sales_flat
+GROUP BY country, category
+"""
+
+
+def adhoc_sql(spark: SparkSession, folder: str, statement: str = EXAMPLE_STATEMENT) -> DataFrame:
+    """Run a SQL statement over the stored layers and the gold views."""
+    warehouse = _fresh_warehouse(spark, folder)
+    refresh.silver_refresh(warehouse)
+    return refresh.run_sql(warehouse, statement)
