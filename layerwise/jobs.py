@@ -14,7 +14,8 @@ from layerwise import schemas as S
 from layerwise.config import require_ansi, run_folder
 from layerwise.plans import cleansing, gold, quality, refresh, reports, silver
 from layerwise.plans.storage import Warehouse
-from layerwise.sources.raw import RawTables, read_raw
+from layerwise.sources.raw import RawTables, read_raw, with_row_position
+from layerwise.streaming.sales import late_arrivals
 
 
 def _raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -376,3 +377,8 @@ def adhoc_sql(spark: SparkSession, folder: str, statement: str = EXAMPLE_STATEME
     warehouse = _fresh_warehouse(spark, folder)
     refresh.silver_refresh(warehouse)
     return refresh.run_sql(warehouse, statement)
+
+
+def stream_late_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales lines arriving more than 30 days behind the latest order date already seen."""
+    return late_arrivals(with_row_position(_raw(spark, folder, S.CRM_SALES)))
