@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from layerwise import schemas as S
 from layerwise.config import require_ansi, run_folder
-from layerwise.plans import cleansing, gold, quality, refresh, reports, silver
+from layerwise.operators import sketches
+from layerwise.functions import parse_int
+from layerwise.plans import basket, cleansing, gold, identity, models, quality, refresh, reports, silver
 from layerwise.plans.storage import Warehouse
 from layerwise.sources.raw import RawTables, read_raw, with_row_position
 from layerwise.streaming.sales import late_arrivals
@@ -382,3 +384,48 @@ def adhoc_sql(spark: SparkSession, folder: str, statement: str = EXAMPLE_STATEME
 def stream_late_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Sales lines arriving more than 30 days behind the latest order date already seen."""
     return late_arrivals(with_row_position(_raw(spark, folder, S.CRM_SALES)))
+
+
+def customer_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer identities resolved across CRM and ERP rows."""
+    return identity.identity_groups(
+        with_row_position(_raw(spark, folder, S.CRM_CUSTOMERS)),
+        with_row_position(_raw(spark, folder, S.ERP_DEMOGRAPHICS)),
+        with_row_position(_raw(spark, folder, S.ERP_LOCATIONS)),
+    )
+
+
+# Share of sales lines from which a product key is a heavy hitter.
+HEAVY_PRODUCT_SHARE = 0.01
+
+
+def approx_heavy_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Product keys holding at least 1% of sales lines, from one bounded-memory sketch pass."""
+    found = sketches.heavy_hitters(_raw(spark, folder, S.CRM_SALES), "sls_prd_key", HEAVY_PRODUCT_SHARE)
+    return found.withColumnRenamed("sls_prd_key", "product_key")
+
+
+def product_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of product keys bought together in at least 20 orders."""
+    return basket.product_pairs(silver_sales(spark, folder))
+
+
+def late_shipment_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Late-shipment probability for every sales line with a known outcome."""
+    return models.late_shipment_model(flat_sales(spark, folder))
+
+
+def rfm_kmeans(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer segments from k-means on recency, frequency and monetary value."""
+    customers = _raw(spark, folder, S.CRM_CUSTOMERS).select(parse_int("cst_id").alias("customer_id"))
+    return models.rfm_kmeans(_sales_derived(spark, folder), customers)
+
+
+def revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue with a twelve-month forecast."""
+    return models.revenue_forecast(flat_sales(spark, folder))
+
+
+def customer_churn_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Churn probability for every customer."""
+    return models.customer_churn_model(flat_sales(spark, folder), dim_customers(spark, folder))
