@@ -16,11 +16,17 @@ from layerwise.operators import sketches
 from layerwise.functions import parse_int
 from layerwise.plans import basket, cleansing, gold, identity, models, quality, refresh, reports, silver
 from layerwise.plans.storage import Warehouse
-from layerwise.sources.raw import RawTables, read_raw, with_row_position
+from layerwise.sources.raw import RawTables, read_raw, spread, with_row_position
 from layerwise.streaming.sales import late_arrivals
 
 
 def _raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """A raw table for parsing and aggregation, spread over all cores if its scan is narrow."""
+    return spread(read_raw(spark, folder, table))
+
+
+def _scan(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """A raw table straight from its files, for jobs that need the row order."""
     return read_raw(spark, folder, table)
 
 
@@ -210,7 +216,7 @@ def approx_revenue_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _raw_tables(spark: SparkSession, folder: str) -> RawTables:
-    return RawTables.from_folder(spark, folder)
+    return RawTables.from_folder(spark, folder, spread_small=True)
 
 
 def primary_key_violations_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -321,22 +327,22 @@ def customer_enrichment_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def cleanse_customers(spark: SparkSession, folder: str) -> DataFrame:
     """CRM customer rows accepted by the cleansing step."""
-    return cleansing.cleanse_customers(_raw(spark, folder, S.CRM_CUSTOMERS)).accepted
+    return cleansing.cleanse_customers(_scan(spark, folder, S.CRM_CUSTOMERS)).accepted
 
 
 def cleanse_customers_rejected(spark: SparkSession, folder: str) -> DataFrame:
     """CRM customer rows set aside by the cleansing step, with the reason."""
-    return cleansing.cleanse_customers(_raw(spark, folder, S.CRM_CUSTOMERS)).rejected
+    return cleansing.cleanse_customers(_scan(spark, folder, S.CRM_CUSTOMERS)).rejected
 
 
 def cleanse_products(spark: SparkSession, folder: str) -> DataFrame:
     """CRM product rows accepted by the cleansing step."""
-    return cleansing.cleanse_products(_raw(spark, folder, S.CRM_PRODUCTS)).accepted
+    return cleansing.cleanse_products(_scan(spark, folder, S.CRM_PRODUCTS)).accepted
 
 
 def cleanse_products_rejected(spark: SparkSession, folder: str) -> DataFrame:
     """CRM product rows set aside by the cleansing step, with the reason."""
-    return cleansing.cleanse_products(_raw(spark, folder, S.CRM_PRODUCTS)).rejected
+    return cleansing.cleanse_products(_scan(spark, folder, S.CRM_PRODUCTS)).rejected
 
 
 def _fresh_warehouse(spark: SparkSession, folder: str) -> Warehouse:
@@ -383,15 +389,15 @@ def adhoc_sql(spark: SparkSession, folder: str, statement: str = EXAMPLE_STATEME
 
 def stream_late_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Sales lines arriving more than 30 days behind the latest order date already seen."""
-    return late_arrivals(with_row_position(_raw(spark, folder, S.CRM_SALES)))
+    return late_arrivals(with_row_position(_scan(spark, folder, S.CRM_SALES)))
 
 
 def customer_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Customer identities resolved across CRM and ERP rows."""
     return identity.identity_groups(
-        with_row_position(_raw(spark, folder, S.CRM_CUSTOMERS)),
-        with_row_position(_raw(spark, folder, S.ERP_DEMOGRAPHICS)),
-        with_row_position(_raw(spark, folder, S.ERP_LOCATIONS)),
+        with_row_position(_scan(spark, folder, S.CRM_CUSTOMERS)),
+        with_row_position(_scan(spark, folder, S.ERP_DEMOGRAPHICS)),
+        with_row_position(_scan(spark, folder, S.ERP_LOCATIONS)),
     )
 
 
