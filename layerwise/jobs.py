@@ -21,8 +21,9 @@ from layerwise.streaming.sales import late_arrivals
 
 
 def _raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
-    """A raw table for parsing and aggregation, spread over all cores if its scan is narrow."""
-    return spread(read_raw(spark, folder, table))
+    """A raw table for parsing and aggregation; sales lines spread over all cores if the scan is narrow."""
+    df = read_raw(spark, folder, table)
+    return spread(df) if table == S.CRM_SALES else df
 
 
 def _scan(spark: SparkSession, folder: str, table: str) -> DataFrame:

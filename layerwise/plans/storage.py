@@ -3,7 +3,7 @@
 Replacing a table is validate-then-publish: the new contents are first written
 to a staging folder of this run (every column evaluated, so a failing cast
 stops the load there), validated from the staged files, and only then copied
-over the live table. A failure before publishing leaves the live table as it
+over the table's own folder, after which its catalog entry is pointed there. A failure before publishing leaves the live table as it
 was. Each published table is recorded in a refresh log, so a refresh that was
 stopped can resume and redo exactly the tables it had not finished.
 """
@@ -99,6 +99,18 @@ class Warehouse:
             self.spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
         self.spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
 
+    def _point(self, layer: str, table: str, schema: T.StructType) -> None:
+        """Make the catalog entry name this warehouse's folder with ``schema``."""
+        self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {layer} LOCATION '{self.root}/{layer}'")
+        name, path = self.name(layer, table), self.path(layer, table)
+        location = self._location(name)
+        if location is not None:
+            same_place = location.rstrip("/").endswith(path.split(":", 1)[-1].rstrip("/"))
+            if same_place and self.spark.table(name).schema == schema:
+                return
+            self.spark.sql(f"DROP TABLE {name}")
+        self.spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
+
     def setup(self) -> DataFrame:
         """Create the three layers and declare the six raw and two typed tables if absent."""
         declared = []
@@ -135,9 +147,8 @@ class Warehouse:
                 validate(staged)
         except Exception as exc:
             raise LoadFailed(f"{layer}.{table}: {exc}") from exc
-        if not self.spark.catalog.tableExists(self.name(layer, table)):
-            self.register(layer, table, staged.schema)
-        staged.write.insertInto(self.name(layer, table), overwrite=True)
+        staged.write.mode("overwrite").parquet(self.path(layer, table))
+        self._point(layer, table, staged.schema)
         self.spark.catalog.refreshTable(self.name(layer, table))
         stored = self.table(layer, table)
         summary = content_hash(stored).first()

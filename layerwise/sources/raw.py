@@ -60,10 +60,14 @@ class RawTables:
 
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str, spread_small: bool = False) -> "RawTables":
-        """The six raw tables of a folder; ``spread_small`` applies ``spread`` to each scan."""
+        """The six raw tables of a folder.
+
+        ``spread_small`` applies ``spread`` to the sales lines, the table whose
+        per-row parsing dominates; the dimension extracts stay as scanned.
+        """
         def load(table: str) -> DataFrame:
             df = read_raw(spark, folder, table)
-            return spread(df) if spread_small else df
+            return spread(df) if spread_small and table == S.CRM_SALES else df
 
         return cls(
             customers=load(S.CRM_CUSTOMERS),
