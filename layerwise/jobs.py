@@ -436,3 +436,18 @@ def revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
 def customer_churn_model(spark: SparkSession, folder: str) -> DataFrame:
     """Churn probability for every customer."""
     return models.customer_churn_model(flat_sales(spark, folder), dim_customers(spark, folder))
+
+
+def join_customer_demographics(spark: SparkSession, folder: str) -> DataFrame:
+    """CRM customers with their ERP demographics rows, joined on the exact raw id."""
+    return silver.left_join_raw(_raw(spark, folder, S.CRM_CUSTOMERS), _raw(spark, folder, S.ERP_DEMOGRAPHICS), "cst_id", "cid")
+
+
+def join_customer_location(spark: SparkSession, folder: str) -> DataFrame:
+    """CRM customers with their ERP location rows, joined on the exact raw id."""
+    return silver.left_join_raw(_raw(spark, folder, S.CRM_CUSTOMERS), _raw(spark, folder, S.ERP_LOCATIONS), "cst_id", "cid")
+
+
+def join_product_category(spark: SparkSession, folder: str) -> DataFrame:
+    """CRM product versions with their ERP category rows, joined on the exact product key."""
+    return silver.left_join_raw(_raw(spark, folder, S.CRM_PRODUCTS), _raw(spark, folder, S.ERP_CATEGORIES), "prd_key", "id")

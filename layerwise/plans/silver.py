@@ -142,3 +142,14 @@ def with_derived_columns(sales: DataFrame) -> DataFrame:
 
 def build_sales_derived(raw_sales: DataFrame) -> DataFrame:
     return with_derived_columns(build_sales(raw_sales))
+
+
+def left_join_raw(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    """An enrichment join on exact raw key text: every left row, with each matching right row.
+
+    A repeated right key fans the left row out; a NULL key never matches.
+    """
+    a, b = left.alias("a"), right.alias("b")
+    return a.join(b, F.col(f"a.{left_key}") == F.col(f"b.{right_key}"), "left").select(
+        *[F.col(f"a.{c}") for c in left.columns], *[F.col(f"b.{c}") for c in right.columns]
+    )
