@@ -3,11 +3,11 @@
 import pytest
 
 from layerwise import jobs
-from layerwise.plans import oracles
+from layerwise.plans import duckdb_sql
 from tests.conftest import data_folder
-from tests.oracle_support import canonical, duckdb_rows
+from tests.duckdb_support import canonical, duckdb_rows
 
-ALL = sorted(oracles.all_sql())
+ALL = sorted(duckdb_sql.all_sql())
 
 # Queries that read the strict silver customer or product loads: on data with
 # repeated keys and bad dates they must fail instead of returning rows.
@@ -24,7 +24,7 @@ STRICT = {
 
 def compare(spark, name, folder):
     got = canonical(getattr(jobs, name)(spark, folder).collect())
-    expected = canonical(duckdb_rows(folder, oracles.all_sql()[name]))
+    expected = canonical(duckdb_rows(folder, duckdb_sql.all_sql()[name]))
     assert len(got) == len(expected)
     assert got == expected
 
