@@ -146,17 +146,20 @@ def customer_segments(flat: DataFrame) -> DataFrame:
 def top_k(ranked: DataFrame, value: str, k: int, descending: bool) -> DataFrame:
     """Rows ranked 1 + (number of rows strictly better), kept while the rank is at most k.
 
-    A distributed top-k (each partition keeps k rows) finds the k-th best value;
-    everything at least that good is kept, ties included, and only those few
-    rows are ranked.
+    A distributed top-k (each partition keeps k rows) finds the k-th best value,
+    and every row at least that good is kept, ties included, however many there
+    are. Ranks come from the kept rows' distinct values (at most k of them): a
+    running count over those few values, broadcast back to the rows.
     """
     candidates = ranked.filter(F.col(value).isNotNull())
     order = F.desc(value) if descending else F.asc(value)
     kth = candidates.orderBy(order).limit(k).agg((F.min if descending else F.max)(value).alias("_cut"))
     cond = (F.col(value) >= F.col("_cut")) if descending else (F.col(value) <= F.col("_cut"))
     kept = candidates.join(F.broadcast(kth), cond, "inner").drop("_cut")
-    rank = F.rank().over(Window.orderBy(order))
-    return kept.withColumn("rank_no", rank.cast("int"))
+    per_value = kept.groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+    better = F.sum("_n").over(Window.orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
+    ranks = per_value.select(value, (F.coalesce(better, F.lit(0)) + 1).cast("int").alias("rank_no"))
+    return kept.join(F.broadcast(ranks), value, "inner").select(*kept.columns, "rank_no")
 
 
 TOP_K = 10
