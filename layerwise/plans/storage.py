@@ -5,7 +5,8 @@ to a staging folder of this run (every column evaluated, so a failing cast
 stops the load there), validated from the staged files, and only then copied
 over the table's own folder, after which its catalog entry is pointed there. A failure before publishing leaves the live table as it
 was. Each published table is recorded in a refresh log, so a refresh that was
-stopped can resume and redo exactly the tables it had not finished.
+stopped can resume and redo exactly the tables it had not finished. Once a
+table is published, its staged copy is emptied.
 """
 
 from __future__ import annotations
@@ -28,7 +29,6 @@ LOG_SCHEMA = T.StructType([
     T.StructField("layer_name", T.StringType()),
     T.StructField("table_name", T.StringType()),
     T.StructField("row_count", T.LongType()),
-    T.StructField("content_hash", T.StringType()),
 ])
 
 
@@ -150,18 +150,19 @@ class Warehouse:
         staged.write.mode("overwrite").parquet(self.path(layer, table))
         self._point(layer, table, staged.schema)
         self.spark.catalog.refreshTable(self.name(layer, table))
-        stored = self.table(layer, table)
-        summary = content_hash(stored).first()
+        row_count = self.table(layer, table).count()
+        # The staged copy was made by this call; empty it now that the table holds the rows.
+        self.spark.createDataFrame([], staged.schema).write.mode("overwrite").parquet(staged_path)
         if refresh_id is not None:
-            self.log(refresh_id, layer, table, summary.row_count, summary.content_hash)
-        return summary.row_count
+            self.log(refresh_id, layer, table, row_count)
+        return row_count
 
     # Refresh log: one appended row per table published by a refresh.
     def _log_path(self) -> str:
         return f"{self.root}/_refresh_log"
 
-    def log(self, refresh_id: str, layer: str, table: str, row_count: int, digest: str) -> None:
-        row = [(refresh_id, layer, table, int(row_count), digest)]
+    def log(self, refresh_id: str, layer: str, table: str, row_count: int) -> None:
+        row = [(refresh_id, layer, table, int(row_count))]
         self.spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._log_path())
 
     def completed(self, refresh_id: str) -> set[tuple[str, str]]:
