@@ -8,6 +8,7 @@ top-k cut-off) are one-row aggregates broadcast to the rows that need them.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -149,9 +150,11 @@ def top_k(ranked: DataFrame, value: str, k: int, descending: bool) -> DataFrame:
     A distributed top-k (each partition keeps k rows) finds the k-th best value,
     and every row at least that good is kept, ties included, however many there
     are. Ranks come from the kept rows' distinct values (at most k of them): a
-    running count over those few values, broadcast back to the rows.
+    running count over those few values, broadcast back to the rows. The
+    ranked rows (one per entity) are persisted, since every step reads them;
+    a lost block is recomputed from its lineage.
     """
-    candidates = ranked.filter(F.col(value).isNotNull())
+    candidates = ranked.filter(F.col(value).isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
     order = F.desc(value) if descending else F.asc(value)
     kth = candidates.orderBy(order).limit(k).agg((F.min if descending else F.max)(value).alias("_cut"))
     cond = (F.col(value) >= F.col("_cut")) if descending else (F.col(value) <= F.col("_cut"))
@@ -181,6 +184,7 @@ def top_customers(flat: DataFrame) -> DataFrame:
         flat.filter(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(revenue_sum().alias("revenue"), F.count_distinct("order_number").alias("orders"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     by_revenue = top_k(per_customer, "revenue", TOP_K, descending=True).withColumn("list_name", F.lit("top_revenue"))
     by_orders = top_k(per_customer, "orders", TOP_K, descending=False).withColumn("list_name", F.lit("fewest_orders"))
