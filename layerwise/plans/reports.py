@@ -8,10 +8,10 @@ top-k cut-off) are one-row aggregates broadcast to the rows that need them.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from layerwise.config import run_folder
 from layerwise.plans.gold import order_month
 
 
@@ -19,6 +19,17 @@ def _month_index(c: Column) -> Column:
     return F.year(c) * 12 + F.month(c)
 
 
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to a new folder under the shared root and read it back.
+
+    Used where several steps read the same aggregate: it is computed once and
+    its lineage is cut, so a lost executor does not recompute the inputs.
+    """
+    path = run_folder(df.sparkSession, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def whole_years(start: Column, end: Column) -> Column:
     """Completed years from ``start`` to ``end`` (birthdays count on the day)."""
     years = F.year(end) - F.year(start)
@@ -151,10 +162,10 @@ def top_k(ranked: DataFrame, value: str, k: int, descending: bool) -> DataFrame:
     and every row at least that good is kept, ties included, however many there
     are. Ranks come from the kept rows' distinct values (at most k of them): a
     running count over those few values, broadcast back to the rows. The
-    ranked rows (one per entity) are persisted, since every step reads them;
-    a lost block is recomputed from its lineage.
+    ranked rows (one per entity) are written once to a folder of this run in
+    the shared root and read back, since every step reads them.
     """
-    candidates = ranked.filter(F.col(value).isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+    candidates = materialize(ranked.filter(F.col(value).isNotNull()), "top-k")
     order = F.desc(value) if descending else F.asc(value)
     kth = candidates.orderBy(order).limit(k).agg((F.min if descending else F.max)(value).alias("_cut"))
     cond = (F.col(value) >= F.col("_cut")) if descending else (F.col(value) <= F.col("_cut"))
@@ -180,11 +191,11 @@ def top_products(flat: DataFrame) -> DataFrame:
 
 def top_customers(flat: DataFrame) -> DataFrame:
     """The ten customers by revenue and the ten with the fewest orders, ties included."""
-    per_customer = (
+    per_customer = materialize(
         flat.filter(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
-        .agg(revenue_sum().alias("revenue"), F.count_distinct("order_number").alias("orders"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
+        .agg(revenue_sum().alias("revenue"), F.count_distinct("order_number").alias("orders")),
+        "per-customer",
     )
     by_revenue = top_k(per_customer, "revenue", TOP_K, descending=True).withColumn("list_name", F.lit("top_revenue"))
     by_orders = top_k(per_customer, "orders", TOP_K, descending=False).withColumn("list_name", F.lit("fewest_orders"))
