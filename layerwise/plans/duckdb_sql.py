@@ -588,6 +588,28 @@ JOIN_CUSTOMER_LOCATION_SQL = "SELECT c.*, l.* FROM crm_cust_info_raw c LEFT JOIN
 JOIN_PRODUCT_CATEGORY_SQL = "SELECT p.*, e.* FROM crm_prd_info_raw p LEFT JOIN erp_px_cat_g1v2_raw e ON p.prd_key = e.id"
 
 
+CUSTOMER_IDENTITY_GROUPS_SQL = f"""WITH RECURSIVE nodes AS (
+  SELECT 'crm_cust_info_raw' AS source_table, row_number() OVER () - 1 AS row_position, cst_id AS raw_key,
+         {_norm_cid('cst_id', None)} AS nid, upper(trim(cst_key, ' ')) AS bkey FROM crm_cust_info_raw
+  UNION ALL SELECT 'erp_cust_az12_raw', row_number() OVER () - 1, cid, {_norm_cid('cid', 'AZ-')}, NULL FROM erp_cust_az12_raw
+  UNION ALL SELECT 'erp_loc_a101_raw', row_number() OVER () - 1, cid, {_norm_cid('cid', 'LC-')}, NULL FROM erp_loc_a101_raw),
+v AS (SELECT *, coalesce('I:' || nid, 'K:' || bkey) AS vertex FROM nodes),
+edges AS (SELECT DISTINCT 'I:' || nid AS a, 'K:' || bkey AS b FROM nodes WHERE nid IS NOT NULL AND bkey IS NOT NULL),
+links AS (SELECT a AS src, b AS dst FROM edges UNION SELECT b, a FROM edges),
+seeds AS (SELECT vertex, vertex AS label FROM v WHERE vertex IS NOT NULL UNION SELECT b, b FROM edges),
+cc(vertex, label) AS (
+  SELECT vertex, label FROM seeds
+  UNION
+  SELECT l.dst, c.label FROM cc c JOIN links l ON c.vertex = l.src),
+labels AS (SELECT vertex, min(label) AS label FROM cc GROUP BY vertex),
+labelled AS (SELECT v.*, labels.label FROM v LEFT JOIN labels USING (vertex)),
+sizes AS (SELECT label, COUNT(*) AS n FROM labelled WHERE label IS NOT NULL GROUP BY label)
+SELECT source_table, CAST(row_position AS BIGINT) AS row_position, raw_key,
+       CASE WHEN starts_with(labelled.label, 'I:') THEN substr(labelled.label, 3) END AS group_key,
+       CAST(coalesce(sizes.n, 1) AS BIGINT) AS group_size
+FROM labelled LEFT JOIN sizes ON labelled.label = sizes.label"""
+
+
 def all_sql() -> dict[str, str]:
     """Every reference statement, keyed by the query it checks."""
     return {
