@@ -41,3 +41,24 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` write under the shared root."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(shared_root(spark))
+
+
+# Session settings the jobs are designed for on a cluster. Adaptive execution
+# re-plans joins from runtime sizes, splits skewed join partitions (hot product
+# keys and customers, NULL keys) and coalesces small shuffle partitions; the
+# RocksDB state store keeps the stream de-duplication state on disk.
+CLUSTER_SETTINGS = {
+    "spark.sql.ansi.enabled": "true",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def apply_cluster_settings(builder: SparkSession.Builder) -> SparkSession.Builder:
+    """Add ``CLUSTER_SETTINGS`` to a session builder (settings already given win)."""
+    for key, value in CLUSTER_SETTINGS.items():
+        builder = builder.config(key, value)
+    return builder
