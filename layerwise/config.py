@@ -58,7 +58,7 @@ CLUSTER_SETTINGS = {
 
 
 def apply_cluster_settings(builder: SparkSession.Builder) -> SparkSession.Builder:
-    """Add ``CLUSTER_SETTINGS`` to a session builder (settings already given win)."""
+    """Add ``CLUSTER_SETTINGS`` to a session builder; call it before your own ``config`` calls so those win."""
     for key, value in CLUSTER_SETTINGS.items():
         builder = builder.config(key, value)
     return builder
