@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def require_ansi(spark: SparkSession) -> None:
@@ -37,6 +37,16 @@ def run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/layerwise/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def write_once(df: DataFrame, purpose: str) -> DataFrame:
+    """Write a result that later steps read several times to the shared folder, and read it back.
+
+    This cuts the lineage: a lost executor never recomputes what came before.
+    """
+    folder = run_folder(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` write under the shared root."""
     if not spark.sparkContext.getCheckpointDir():
