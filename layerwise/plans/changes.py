@@ -8,18 +8,19 @@ half applied.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from layerwise.operators.integrity import require_unique
+from layerwise.plans.refresh import follow_silver
 from layerwise.plans.storage import Warehouse
 
 
 def merge_by_order(stored: DataFrame, batch: DataFrame, key: str = "order_number") -> DataFrame:
     """Replace every stored line of an order that the batch carries; insert the batch.
 
-    A NULL order number matches nothing, so such stored lines stay. Applying the
-    same batch again gives the same table.
+    A NULL order number matches nothing, so such stored lines stay and those of
+    the batch are added; ``apply_merge`` keeps a replay from adding them again.
     """
     batch_keys = batch.select(key).filter(F.col(key).isNotNull()).distinct()
     kept = stored.join(batch_keys, key, "left_anti")
@@ -31,9 +32,17 @@ def upsert(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
     return stored.join(changes.select(key), key, "left_anti").unionByName(changes)
 
 
-def apply_merge(warehouse: Warehouse, table: str, batch: DataFrame, key: str = "order_number") -> int:
-    """Merge a batch into a stored silver table by order number."""
-    return warehouse.replace("silver", table, merge_by_order(warehouse.table("silver", table), batch, key))
+def apply_merge(warehouse: Warehouse, table: str, batch: DataFrame, batch_id: str, key: str = "order_number") -> int:
+    """Merge a batch into a stored silver table by order number, once.
+
+    The batch id is published together with the merged rows, so a replay changes
+    nothing, lines without an order number included.
+    """
+    if ("silver", table) in warehouse.completed(batch_id):
+        return warehouse.table("silver", table).count()
+    count = warehouse.replace("silver", table, merge_by_order(warehouse.table("silver", table), batch, key), refresh_id=batch_id)
+    follow_silver(warehouse)
+    return count
 
 
 def apply_upsert(warehouse: Warehouse, table: str, changes: DataFrame, key: str) -> int:
@@ -43,7 +52,9 @@ def apply_upsert(warehouse: Warehouse, table: str, changes: DataFrame, key: str)
     def validate(staged: DataFrame) -> None:
         require_unique(staged, key, f"silver {table}")
 
-    return warehouse.replace("silver", table, upsert(warehouse.table("silver", table), changes, key), validate=validate)
+    count = warehouse.replace("silver", table, upsert(warehouse.table("silver", table), changes, key), validate=validate)
+    follow_silver(warehouse)
+    return count
 
 
 class BatchLog:
@@ -52,11 +63,10 @@ class BatchLog:
     def __init__(self, warehouse: Warehouse, table: str):
         self.warehouse, self.path = warehouse, f"{warehouse.root}/_batches/{table}"
 
-    def committed(self) -> set[str]:
-        spark = self.warehouse.spark
+    def has(self, batch_id: str) -> bool:
         if not self.warehouse._has_files(self.path):
-            return set()
-        return {r.batch_id for r in spark.read.parquet(self.path).select("batch_id").distinct().collect()}
+            return False
+        return not self.warehouse.spark.read.parquet(self.path).filter(F.col("batch_id") == batch_id).isEmpty()
 
     def record(self, batch_id: str) -> None:
         spark = self.warehouse.spark
@@ -71,7 +81,7 @@ def append_batch(warehouse: Warehouse, table: str, batch_id: str, rows: DataFram
     rewrites the same partition instead of adding rows twice.
     """
     log = BatchLog(warehouse, table)
-    if batch_id in log.committed():
+    if log.has(batch_id):
         return False
     path = warehouse.path("silver", table)
     (
@@ -89,10 +99,6 @@ def read_appended(warehouse: Warehouse, table: str) -> DataFrame:
     return warehouse.spark.read.parquet(warehouse.path("silver", table)).drop("batch_id")
 
 
-def _row_digest(columns: list[str]) -> Column:
-    return F.xxhash64(*[F.col(c) for c in columns])
-
-
 def history_merge(history: DataFrame | None, snapshot: DataFrame, key: str, load_date: str) -> DataFrame:
     """Versioned history: close versions whose attributes changed or whose key vanished.
 
@@ -108,19 +114,18 @@ def history_merge(history: DataFrame | None, snapshot: DataFrame, key: str, load
     if history is None:
         return opened
     closed_before = history.filter(~F.col("is_current"))
-    current = history.filter(F.col("is_current"))
-    cur = current.select(key, _row_digest(attributes).alias("_old")).alias("c")
-    new = snapshot.select(key, _row_digest(attributes).alias("_new")).alias("n")
-    compared = cur.join(new, key, "full_outer").select(
-        key,
-        F.col("_old").isNotNull().alias("_had"),
-        F.col("_new").isNotNull().alias("_has"),
-        (F.col("_old") == F.col("_new")).alias("_same"),
+    current = history.filter(F.col("is_current")).select(F.struct(*history.columns).alias("old"))
+    both = current.join(snapshot.select(F.struct(*snapshot.columns).alias("new")), F.col(f"old.{key}") == F.col(f"new.{key}"), "full_outer")
+    same = F.lit(True)
+    for c in attributes:
+        same = same & F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}"))
+    had, has = F.col("old").isNotNull(), F.col("new").isNotNull()
+    unchanged = had & has & same
+    version = lambda side, start, end: F.struct(
+        *(F.col(f"{side}.{c}").alias(c) for c in snapshot.columns),
+        start.alias("valid_from"), end.cast("date").alias("valid_to"), end.isNull().alias("is_current"),
     )
-    keep_open = compared.filter(F.col("_same")).select(key)
-    to_close = compared.filter(F.col("_had") & ~F.coalesce(F.col("_same"), F.lit(False))).select(key)
-    to_open = compared.filter(F.col("_has") & ~F.coalesce(F.col("_same"), F.lit(False))).select(key)
-    still_open = current.join(keep_open, key, "left_semi")
-    now_closed = current.join(to_close, key, "left_semi").withColumn("valid_to", day).withColumn("is_current", F.lit(False))
-    new_versions = opened.join(to_open, key, "left_semi")
-    return closed_before.unionByName(still_open).unionByName(now_closed).unionByName(new_versions)
+    kept = F.when(had, version("old", F.col("old.valid_from"), F.when(~unchanged, day)))
+    added = F.when(has & ~unchanged, version("new", day, F.lit(None)))
+    versions = both.select(F.explode(F.array_compact(F.array(kept, added))).alias("v")).select("v.*")
+    return closed_before.unionByName(versions)

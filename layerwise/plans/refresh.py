@@ -59,9 +59,9 @@ def silver_refresh(warehouse: Warehouse, refresh_id: str | None = None) -> DataF
             count = warehouse.replace("silver", table, rows, validate=validate, refresh_id=refresh_id)
             results.append((table, count, "replaced"))
         except LoadFailed:
-            exists = warehouse.spark.catalog.tableExists(warehouse.name("silver", table))
-            previous = warehouse.table("silver", table).count() if exists else 0
+            previous = warehouse.table("silver", table).count() if warehouse.holds("silver", table) else 0
             results.append((table, previous, "failed"))
+    follow_silver(warehouse)
     return warehouse.spark.createDataFrame(results, "table_name string, row_count bigint, status string")
 
 
@@ -82,13 +82,23 @@ def gold_frames(warehouse: Warehouse) -> dict[str, DataFrame]:
     }
 
 
-def publish_gold_views(warehouse: Warehouse) -> DataFrame:
-    """Register ``gold_<name>`` views; they read whatever silver holds when queried."""
-    counts = []
+def define_gold_views(warehouse: Warehouse) -> list[str]:
+    """Register the ``gold_<name>`` views over the silver rows published last; returns their names."""
     for name, frame in gold_frames(warehouse).items():
-        view = f"gold_{name}"
-        frame.createOrReplaceTempView(view)
-        counts.append((view, warehouse.spark.table(view).count()))
+        frame.createOrReplaceTempView(f"gold_{name}")
+    return [f"gold_{name}" for name in GOLD_VIEWS]
+
+
+def follow_silver(warehouse: Warehouse) -> None:
+    """Let existing gold views read newly published silver rows; called after every change to silver."""
+    complete = all(warehouse.holds("silver", table) for table in ("customers", "products", "sales"))
+    if complete and warehouse.spark.catalog.tableExists("gold_sales_flat"):
+        define_gold_views(warehouse)
+
+
+def publish_gold_views(warehouse: Warehouse) -> DataFrame:
+    """Register the gold views and count their rows."""
+    counts = [(view, warehouse.spark.table(view).count()) for view in define_gold_views(warehouse)]
     return warehouse.spark.createDataFrame(counts, "view_name string, row_count bigint")
 
 
@@ -116,7 +126,7 @@ def stored_table_digests(warehouse: Warehouse) -> DataFrame:
     digests = []
     for layer, tables in (("bronze", S.RAW_TABLES), ("silver", ("customers", "products", "sales"))):
         for table in tables:
-            if warehouse.spark.catalog.tableExists(warehouse.name(layer, table)):
+            if warehouse.holds(layer, table):
                 d = content_hash(warehouse.table(layer, table)).first()
                 digests.append((table, d.row_count, d.content_hash))
     return warehouse.spark.createDataFrame(digests, "table_name string, row_count bigint, content_hash string")
@@ -130,7 +140,7 @@ def resume_refresh(warehouse: Warehouse, exports: str, refresh_id: str) -> DataF
 
 def run_sql(warehouse: Warehouse, statement: str) -> DataFrame:
     """Run a SQL statement over the stored layers and the gold views."""
-    publish_gold_views(warehouse)
+    define_gold_views(warehouse)
     return warehouse.spark.sql(statement)
 
 

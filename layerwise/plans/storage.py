@@ -1,16 +1,18 @@
-"""Warehouse storage: layers as catalog namespaces, tables as Parquet folders under one root.
-
-Replacing a table is validate-then-publish: the new contents are first written
-to a staging folder of this run (every column evaluated, so a failing cast
-stops the load there), validated from the staged files, and only then copied
-over the table's own folder, after which its catalog entry is pointed there. A failure before publishing leaves the live table as it
-was. Each published table is recorded in a refresh log, so a refresh that was
-stopped can resume and redo exactly the tables it had not finished. Once a
-table is published, its staged copy is emptied.
+"""Warehouse storage: layers as catalog namespaces, tables as versioned Parquet folders under one root.
+
+A load writes the new contents to a folder of their own (every column evaluated,
+so a failing cast stops the load there), validates the written rows, and then
+publishes them by one appended row in the publication log, after which the catalog
+table points to the new folder. Earlier versions stay as they are: a failure at any
+moment leaves either the old rows or the new ones. No table is ever dropped.
+
+The log also names the refresh or batch that published each version, so a stopped
+refresh can resume, in a new session too, and a replayed batch is recognised.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -28,6 +30,7 @@ LOG_SCHEMA = T.StructType([
     T.StructField("refresh_id", T.StringType()),
     T.StructField("layer_name", T.StringType()),
     T.StructField("table_name", T.StringType()),
+    T.StructField("version", T.StringType()),
     T.StructField("row_count", T.LongType()),
 ])
 
@@ -42,7 +45,9 @@ def content_hash(df: DataFrame) -> DataFrame:
     The hash is the sum of per-row 64-bit hashes, summed as a wide decimal so it
     never overflows; two tables with the same multiset of rows agree.
     """
-    row_hash = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]).cast("decimal(38,0)")
+    # The hash skips NULLs, so each column's NULL mark is hashed along with it.
+    cells = [x for c in df.columns for x in (F.col(f"`{c}`").isNull(), F.col(f"`{c}`"))]
+    row_hash = F.xxhash64(*cells).cast("decimal(38,0)")
     return df.agg(
         F.count(F.lit(1)).alias("row_count"),
         F.coalesce(F.sum(row_hash), F.lit(0).cast("decimal(38,0)")).cast("string").alias("content_hash"),
@@ -68,12 +73,6 @@ class Warehouse:
     def name(self, layer: str, table: str) -> str:
         return f"{layer}.{table}"
 
-    def _location(self, name: str) -> str | None:
-        if not self.spark.catalog.tableExists(name):
-            return None
-        rows = self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").filter("col_name = 'Location'").collect()
-        return rows[0].data_type if rows else None
-
     def _has_files(self, path: str) -> bool:
         try:
             self.spark.read.parquet(path).limit(0).collect()
@@ -81,35 +80,50 @@ class Warehouse:
         except AnalysisException:
             return False
 
-    def register(self, layer: str, table: str, schema: T.StructType) -> None:
-        """Register a table over its folder, creating an empty one if the folder has none.
+    def _published(self) -> DataFrame:
+        if not self._has_files(self._log_path()):
+            return self.spark.createDataFrame([], LOG_SCHEMA)
+        return self.spark.read.schema(LOG_SCHEMA).parquet(self._log_path())
 
-        An existing folder keeps its rows. A registration that points elsewhere
-        (another warehouse root) is replaced; dropping a registration of an
-        external table never deletes its files.
-        """
+    def _current(self, layer: str, table: str) -> str | None:
+        """The folder of the version published last, or None."""
+        versions = self._published().filter((F.col("layer_name") == layer) & (F.col("table_name") == table))
+        version = versions.agg(F.max("version")).first()[0]
+        return f"{self.path(layer, table)}/{version}" if version else None
+
+    def holds(self, layer: str, table: str) -> bool:
+        """Whether this warehouse has published rows for the table."""
+        return self._current(layer, table) is not None
+
+    def _new_version(self) -> str:
+        return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+
+    def register(self, layer: str, table: str, schema: T.StructType) -> None:
+        """Declare a table over its published rows, or an empty one. An existing table is left alone."""
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {layer} LOCATION '{self.root}/{layer}'")
-        name, path = self.name(layer, table), self.path(layer, table)
-        location = self._location(name)
-        if location is not None and location.rstrip("/").endswith(path.split(":", 1)[-1].rstrip("/")):
+        if self.spark.catalog.tableExists(self.name(layer, table)):
             return
-        if location is not None:
-            self.spark.sql(f"DROP TABLE {name}")
-        if not self._has_files(path):
-            self.spark.createDataFrame([], schema).write.mode("errorifexists").parquet(path)
-        self.spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
-
-    def _point(self, layer: str, table: str, schema: T.StructType) -> None:
-        """Make the catalog entry name this warehouse's folder with ``schema``."""
+        path = self._current(layer, table)
+        if path is None:
+            version = self._new_version()
+            path = f"{self.path(layer, table)}/{version}"
+            self.spark.createDataFrame([], schema).write.parquet(path)
+            self.log(None, layer, table, version, 0)
+        self.spark.catalog.createTable(self.name(layer, table), path=path, source="parquet", schema=schema)
+
+    def _point(self, layer: str, table: str, path: str, schema: T.StructType) -> None:
+        """Make the catalog table read the given folder."""
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {layer} LOCATION '{self.root}/{layer}'")
-        name, path = self.name(layer, table), self.path(layer, table)
-        location = self._location(name)
-        if location is not None:
-            same_place = location.rstrip("/").endswith(path.split(":", 1)[-1].rstrip("/"))
-            if same_place and self.spark.table(name).schema == schema:
-                return
-            self.spark.sql(f"DROP TABLE {name}")
-        self.spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
+        name = self.name(layer, table)
+        if self.spark.catalog.tableExists(name):
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION '{path}'")
+            self.spark.catalog.refreshTable(name)
+        else:
+            self.spark.catalog.createTable(name, path=path, source="parquet", schema=schema)
+
+    def _check_columns(self, name: str, rows: DataFrame) -> None:
+        if self.spark.catalog.tableExists(name) and self.spark.table(name).dtypes != rows.dtypes:
+            raise ValueError(f"{name} has other columns than the rows to store")
 
     def setup(self) -> DataFrame:
         """Create the three layers and declare the six raw and two typed tables if absent."""
@@ -120,11 +134,15 @@ class Warehouse:
         for table, schema in S.SILVER_TABLES.items():
             self.register("silver", table, schema)
             declared.append(("silver", table, len(schema.fields)))
+        if self._current("silver", "sales"):
+            self.register("silver", "sales", self.table("silver", "sales").schema)
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS gold LOCATION '{self.root}/gold'")
         return self.spark.createDataFrame(declared, "layer_name string, table_name string, column_count int")
 
     def table(self, layer: str, table: str) -> DataFrame:
-        return self.spark.table(self.name(layer, table))
+        """The rows this warehouse published last, or else what the catalog has under the table's name."""
+        path = self._current(layer, table)
+        return self.spark.read.parquet(path) if path else self.spark.table(self.name(layer, table))
 
     def replace(
         self,
@@ -139,39 +157,30 @@ class Warehouse:
         Returns the number of rows now stored. Raises ``LoadFailed`` (live table
         unchanged) when writing the staged copy or validating it fails.
         """
-        staged_path = f"{self.root}/_staging/{layer}/{table}/{uuid.uuid4().hex}"
+        version = self._new_version()
+        path = f"{self.path(layer, table)}/{version}"
         try:
-            rows.write.mode("errorifexists").parquet(staged_path)
-            staged = self.spark.read.parquet(staged_path)
+            self._check_columns(self.name(layer, table), rows)
+            rows.write.mode("errorifexists").parquet(path)
+            written = self.spark.read.parquet(path)
             if validate is not None:
-                validate(staged)
+                validate(written)
+            row_count = written.count()
         except Exception as exc:
             raise LoadFailed(f"{layer}.{table}: {exc}") from exc
-        staged.write.mode("overwrite").parquet(self.path(layer, table))
-        self._point(layer, table, staged.schema)
-        self.spark.catalog.refreshTable(self.name(layer, table))
-        row_count = self.table(layer, table).count()
-        # The staged copy was made by this call; empty it now that the table holds the rows.
-        self.spark.createDataFrame([], staged.schema).write.mode("overwrite").parquet(staged_path)
-        if refresh_id is not None:
-            self.log(refresh_id, layer, table, row_count)
+        self.log(refresh_id, layer, table, version, row_count)
+        self._point(layer, table, path, written.schema)
         return row_count
 
-    # Refresh log: one appended row per table published by a refresh.
+    # Publication log: one appended row per published version of a table.
     def _log_path(self) -> str:
-        return f"{self.root}/_refresh_log"
+        return f"{self.root}/_published"
 
-    def log(self, refresh_id: str, layer: str, table: str, row_count: int) -> None:
-        row = [(refresh_id, layer, table, int(row_count))]
+    def log(self, refresh_id: str | None, layer: str, table: str, version: str, row_count: int) -> None:
+        row = [(refresh_id, layer, table, version, int(row_count))]
         self.spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._log_path())
 
     def completed(self, refresh_id: str) -> set[tuple[str, str]]:
-        """(layer, table) pairs already published by this refresh."""
-        if not self._has_files(self._log_path()):
-            return set()
-        done = (
-            self.spark.read.schema(LOG_SCHEMA).parquet(self._log_path())
-            .filter(F.col("refresh_id") == refresh_id)
-            .select("layer_name", "table_name").distinct().collect()
-        )
-        return {(r.layer_name, r.table_name) for r in done}
+        """(layer, table) pairs already published by this refresh or batch."""
+        done = self._published().filter(F.col("refresh_id") == refresh_id).select("layer_name", "table_name").distinct()
+        return {(r.layer_name, r.table_name) for r in done.collect()}

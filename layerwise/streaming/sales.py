@@ -65,8 +65,7 @@ def track_daily_revenue(
     updates = daily_revenue_updates(silver.build_sales_derived(raw_sales_stream(spark, source, files_per_batch)))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        name = warehouse.name("silver", "daily_revenue")
-        if spark.catalog.tableExists(name):
+        if warehouse.holds("silver", "daily_revenue"):
             batch = upsert(warehouse.table("silver", "daily_revenue"), batch, "order_date")
         warehouse.replace("silver", "daily_revenue", batch)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from layerwise import schemas as S
 from layerwise.plans import bronze, changes, refresh, silver
-from layerwise.plans.storage import LoadFailed, Warehouse
+from layerwise.plans.storage import LoadFailed, Warehouse, content_hash
 from layerwise.sources.raw import RawTables
 from tests.conftest import data_folder, rows
 
@@ -52,6 +52,41 @@ def test_bronze_reload_replaces_and_failed_load_keeps_previous(spark, tmp_path):
     assert rows(warehouse.table("bronze", S.ERP_LOCATIONS)) == [("9", "FR")]
 
 
+def test_setup_leaves_a_managed_table_and_its_rows(spark):
+    warehouse = new_warehouse(spark)
+    warehouse.setup()
+    spark.sql("CREATE TABLE bronze.kept_by_hand (a INT) USING parquet")
+    spark.sql("INSERT INTO bronze.kept_by_hand VALUES (1)")
+    warehouse.register("bronze", "kept_by_hand", spark.table("bronze.kept_by_hand").schema)
+    assert rows(spark.table("bronze.kept_by_hand")) == [(1,)]
+
+
+def test_failure_while_publishing_keeps_the_old_rows(spark, monkeypatch):
+    warehouse = new_warehouse(spark)
+    warehouse.replace("silver", "things", spark.createDataFrame([(1, "a")], "id int, v string"))
+
+    def crash(*args):
+        raise OSError("made-up crash before the log is written")
+
+    monkeypatch.setattr(warehouse, "log", crash)
+    with pytest.raises(OSError):
+        warehouse.replace("silver", "things", spark.createDataFrame([(2, "b")], "id int, v string"))
+    assert rows(warehouse.table("silver", "things")) == rows(spark.table("silver.things")) == [(1, "a")]
+
+
+def test_published_rows_are_found_in_a_new_session(spark):
+    warehouse = new_warehouse(spark)
+    warehouse.replace("silver", "sales_copy", spark.createDataFrame([(1, "a")], "id int, v string"), refresh_id="r1")
+    again = Warehouse(spark.newSession(), warehouse.root)
+    assert again.completed("r1") == {("silver", "sales_copy")}
+    assert rows(again.table("silver", "sales_copy")) == [(1, "a")]
+
+
+def test_content_hash_tells_null_places_apart(spark):
+    hashes = {content_hash(spark.createDataFrame([row], "a string, b string")).first().content_hash for row in (("Ana", None), (None, "Ana"))}
+    assert len(hashes) == 2
+
+
 def test_silver_refresh_keeps_failing_entity(spark):
     warehouse = new_warehouse(spark)
     warehouse.setup()
@@ -83,6 +118,11 @@ def test_gold_views_follow_silver(spark):
     assert spark.table("gold_fact_sales").count() == 10
     summary = spark.table("gold_sales_summary").agg(F.sum("lines")).first()[0]
     assert summary == 10
+    warehouse.replace("bronze", S.CRM_SALES, raw.sales.limit(7))
+    refresh.silver_refresh(warehouse)
+    counted = refresh.run_sql(warehouse, "SELECT COUNT(*) FROM gold_sales_flat UNION ALL SELECT SUM(lines) FROM gold_sales_summary")
+    assert [r[0] for r in counted.collect()] == [7, 7]
+    assert all(spark.table(f"gold_{name}").count() for name in refresh.GOLD_VIEWS)
 
 
 def test_merge_by_order_is_idempotent(spark):
@@ -97,12 +137,12 @@ def test_merge_by_order_is_idempotent(spark):
         ("SO3", "A", "4", None, None, None, "6", "1", "6"),
         (None, "Y", "5", None, None, None, "7", "1", "7"),
     ], S.raw_schema(S.CRM_SALES)))
-    once = changes.merge_by_order(stored, batch)
-    twice = changes.merge_by_order(once, batch)
-    assert sorted((r.order_number or "", r.product_key) for r in once.collect()) == [
-        ("", "Y"), ("", "Z"), ("SO1", "C"), ("SO2", "A"), ("SO3", "A")]
-    assert sorted((r.order_number or "", r.product_key) for r in twice.collect()) == [
-        ("", "Y"), ("", "Y"), ("", "Z"), ("SO1", "C"), ("SO2", "A"), ("SO3", "A")]
+    warehouse = new_warehouse(spark)
+    warehouse.replace("silver", "merged_lines", stored)
+    for _ in range(2):
+        changes.apply_merge(warehouse, "merged_lines", batch, "b1")
+        assert sorted((r.order_number or "", r.product_key) for r in warehouse.table("silver", "merged_lines").collect()) == [
+            ("", "Y"), ("", "Z"), ("SO1", "C"), ("SO2", "A"), ("SO3", "A")]
 
 
 def test_append_batch_lands_once(spark):
@@ -137,3 +177,10 @@ def test_history_versions(spark):
         (3, "c", "2024-01-01", "2024-02-01", False),
         (4, "d", "2024-02-01", "None", True),
     ]
+
+
+def test_history_sees_a_value_move_between_columns(spark):
+    first = spark.createDataFrame([(1, "Ana", None)], "id int, first_name string, last_name string")
+    second = spark.createDataFrame([(1, None, "Ana")], first.schema)
+    history = changes.history_merge(changes.history_merge(None, first, "id", "2024-01-01"), second, "id", "2024-02-01")
+    assert sorted((r.first_name or "", r.is_current) for r in history.collect()) == [("", True), ("Ana", False)]
