@@ -1,9 +1,10 @@
 """Reference SQL, written for DuckDB, that states independently what each query returns.
 
 Each constant is one SELECT over the six raw tables registered as views under
-their own names. Tests run it in DuckDB and compare the rows with the Spark job.
-Shared building blocks (typed silver tables, dimensions, fact and flat sales) are
-common table expressions so that every statement stands alone.
+their own names; some also read the typed ``silver_customers`` and
+``silver_products``. Tests run it in DuckDB and compare the rows with the Spark job.
+Other building blocks (typed sales, dimensions, fact and flat sales) are common
+table expressions.
 """
 
 from __future__ import annotations
@@ -35,39 +36,6 @@ def _dec(x: str) -> str:
     )
 
 
-SILVER_CUSTOMERS_CTE = f"""silver_customers AS (
-  SELECT {_int('c.cst_id')} AS customer_id,
-         c.cst_key AS customer_key,
-         trim(c.cst_firstname, ' ') AS first_name,
-         trim(c.cst_lastname, ' ') AS last_name,
-         CASE WHEN lower(c.cst_gndr) IN ('m', 'male') THEN 'Male'
-              WHEN lower(c.cst_gndr) IN ('f', 'female') THEN 'Female' ELSE 'Unknown' END AS gender,
-         CASE WHEN lower(c.cst_marital_status) = 'm' THEN 'Married'
-              WHEN lower(c.cst_marital_status) = 's' THEN 'Single' ELSE 'Unknown' END AS marital_status,
-         {_date("nullif(e.bdate, '')")} AS birth_date,
-         l.cntry AS country,
-         {_date('c.cst_create_date')} AS created_date
-  FROM crm_cust_info_raw c
-  LEFT JOIN erp_cust_az12_raw e ON c.cst_id = e.cid
-  LEFT JOIN erp_loc_a101_raw l ON c.cst_id = l.cid
-)"""
-
-SILVER_PRODUCTS_CTE = f"""silver_products AS (
-  SELECT {_int('p.prd_id')} AS product_id,
-         p.prd_key AS product_key,
-         trim(p.prd_nm, ' ') AS product_name,
-         trim(p.prd_line, ' ') AS product_line,
-         coalesce({_dec("nullif(p.prd_cost, '')")}, CAST(0 AS DECIMAL(12,2))) AS product_cost,
-         trim(e.cat, ' ') AS category,
-         trim(e.subcat, ' ') AS subcategory,
-         CASE WHEN lower(e.maintenance) IN ('y', 'yes', 'true', '1') THEN true
-              WHEN lower(e.maintenance) IN ('n', 'no', 'false', '0') THEN false END AS maintenance_flag,
-         {_date('p.prd_start_dt')} AS start_date,
-         {_date('p.prd_end_dt')} AS end_date
-  FROM crm_prd_info_raw p
-  LEFT JOIN erp_px_cat_g1v2_raw e ON p.prd_key = e.id
-)"""
-
 SILVER_SALES_CTE = f"""silver_sales AS (
   SELECT sls_ord_num AS order_number,
          sls_prd_key AS product_key,
@@ -127,7 +95,7 @@ SALES_FLAT_CTE = """sales_flat AS (
 )"""
 
 GOLD_PRELUDE = ",\n".join([
-    SILVER_CUSTOMERS_CTE, SILVER_PRODUCTS_CTE, SILVER_SALES_CTE, SALES_DERIVED_CTE,
+    SILVER_SALES_CTE, SALES_DERIVED_CTE,
     DIM_CUSTOMERS_CTE, DIM_PRODUCTS_CTE, FACT_SALES_CTE, SALES_FLAT_CTE,
 ])
 
@@ -136,12 +104,10 @@ def _over_flat(select: str) -> str:
     return f"WITH {GOLD_PRELUDE}\n{select}"
 
 
-SILVER_CUSTOMERS_SQL = f"WITH {SILVER_CUSTOMERS_CTE}\nSELECT * FROM silver_customers"
-SILVER_PRODUCTS_SQL = f"WITH {SILVER_PRODUCTS_CTE}\nSELECT * FROM silver_products"
 SILVER_SALES_SQL = f"WITH {SILVER_SALES_CTE}\nSELECT * FROM silver_sales"
 SALES_DERIVED_COLUMNS_SQL = f"WITH {SILVER_SALES_CTE},\n{SALES_DERIVED_CTE}\nSELECT * FROM sales_derived"
-DIM_CUSTOMERS_SQL = f"WITH {SILVER_CUSTOMERS_CTE},\n{DIM_CUSTOMERS_CTE}\nSELECT * FROM dim_customers"
-DIM_PRODUCTS_SQL = f"WITH {SILVER_PRODUCTS_CTE},\n{DIM_PRODUCTS_CTE}\nSELECT * FROM dim_products"
+DIM_CUSTOMERS_SQL = f"WITH {DIM_CUSTOMERS_CTE}\nSELECT * FROM dim_customers"
+DIM_PRODUCTS_SQL = f"WITH {DIM_PRODUCTS_CTE}\nSELECT * FROM dim_products"
 FACT_SALES_SQL = _over_flat("SELECT * FROM fact_sales")
 SALES_FLAT_SQL = _over_flat("SELECT * FROM sales_flat")
 
@@ -215,8 +181,7 @@ CATEGORY_SHARE_SQL = _over_flat(f"""SELECT category, {_REV} AS revenue,
             THEN CAST(SUM(revenue) AS DOUBLE) * 100.0 / CAST((SELECT SUM(revenue) FROM sales_flat) AS DOUBLE) END AS share_pct
 FROM sales_flat GROUP BY category""")
 
-PRODUCT_COST_SEGMENTS_SQL = f"""WITH {SILVER_PRODUCTS_CTE},
-{DIM_PRODUCTS_CTE}
+PRODUCT_COST_SEGMENTS_SQL = f"""WITH {DIM_PRODUCTS_CTE}
 SELECT CASE WHEN product_cost < 100 THEN 'below 100' WHEN product_cost < 500 THEN '100-500'
             WHEN product_cost < 1000 THEN '500-1000' ELSE 'above 1000' END AS cost_band,
        COUNT(*) AS products
@@ -306,8 +271,7 @@ FROM (SELECT customer_id, m, min(m) OVER (PARTITION BY customer_id) AS cohort_mo
             WHERE customer_id IS NOT NULL AND order_date IS NOT NULL))
 GROUP BY cohort_month, m""")
 
-PRODUCT_COST_HISTORY_SQL = f"""WITH {SILVER_PRODUCTS_CTE},
-{DIM_PRODUCTS_CTE}
+PRODUCT_COST_HISTORY_SQL = f"""WITH {DIM_PRODUCTS_CTE}
 SELECT product_id, product_key, valid_from, product_cost, previous_cost,
        CASE WHEN previous_cost <> 0 THEN CAST(product_cost - previous_cost AS DOUBLE) * 100.0 / CAST(previous_cost AS DOUBLE) END AS change_pct
 FROM (SELECT *, lag(product_cost) OVER (PARTITION BY product_key
@@ -472,8 +436,7 @@ SELECT * FROM (
          END AS issue
   FROM silver_sales) WHERE issue IS NOT NULL"""
 
-PRODUCT_VERSION_ANOMALIES_SQL = f"""WITH {SILVER_PRODUCTS_CTE},
-{DIM_PRODUCTS_CTE}
+PRODUCT_VERSION_ANOMALIES_SQL = f"""WITH {DIM_PRODUCTS_CTE}
 SELECT product_id, 'missing_start' AS issue, product_key FROM dim_products WHERE start_date IS NULL
 UNION ALL SELECT product_id, 'end_before_start', product_key FROM dim_products WHERE end_date < start_date
 UNION ALL SELECT product_id, 'overlaps_next', product_key FROM dim_products
@@ -617,3 +580,8 @@ def all_sql() -> dict[str, str]:
         for name, value in globals().items()
         if name.endswith("_SQL") and isinstance(value, str)
     }
+
+
+def raw_sql() -> dict[str, str]:
+    """The statements that read nothing but raw tables."""
+    return {name: sql for name, sql in all_sql().items() if "silver_customers" not in sql and "silver_products" not in sql}

@@ -7,8 +7,11 @@ from decimal import Decimal
 import duckdb
 
 
-def duckdb_rows(folder: str, sql: str):
+def duckdb_rows(folder: str, sql: str, **tables):
+    """Run ``sql`` over the folder's tables and any further Arrow ``tables``."""
     con = duckdb.connect()
+    for name, table in tables.items():
+        con.register(name, table)
     for path in glob.glob(os.path.join(folder, "*.parquet")):
         name = os.path.basename(path)[: -len(".parquet")]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
