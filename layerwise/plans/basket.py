@@ -21,7 +21,8 @@ def product_pairs(sales: DataFrame, min_orders: int = MIN_PAIR_ORDERS) -> DataFr
     baskets = sales.select("order_number", "product_key").filter(
         F.col("order_number").isNotNull() & F.col("product_key").isNotNull()
     ).distinct()
-    orders = baskets.agg(F.count_distinct("order_number").alias("_orders"))
+    # Support counts every order, also those whose lines name no product.
+    orders = sales.agg(F.count_distinct("order_number").alias("_orders"))
     frequent = baskets.groupBy("product_key").agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") >= min_orders)
     kept = baskets.join(frequent.select("product_key"), "product_key", "left_semi")
     a, b = kept.alias("a"), kept.alias("b")

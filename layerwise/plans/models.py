@@ -183,7 +183,9 @@ def _customer_history(flat: DataFrame, customers: DataFrame, as_of: F.Column) ->
 def _churn_features(profile: DataFrame, as_of: F.Column) -> DataFrame:
     return profile.select(
         "customer_id",
-        F.coalesce(F.datediff(as_of, "last_order"), F.lit(9999)).cast("double").alias("recency_days"),
+        F.datediff(as_of, "last_order").cast("double").alias("recency_days"),
+        F.coalesce(F.datediff(as_of, "last_order"), F.lit(0)).cast("double").alias("known_recency"),
+        F.col("last_order").isNull().cast("double").alias("never_ordered"),
         F.coalesce(F.datediff("last_order", "first_order"), F.lit(0)).cast("double").alias("tenure_days"),
         F.log1p(F.coalesce(F.col("orders"), F.lit(0)).cast("double")).alias("log_orders"),
         F.log1p(F.greatest(F.coalesce(F.col("revenue"), F.lit(0.0)), F.lit(0.0))).alias("log_revenue"),
@@ -209,11 +211,11 @@ def customer_churn_model(flat: DataFrame, customers: DataFrame) -> DataFrame:
     after = flat.filter(F.col("customer_id").isNotNull() & (F.col("order_date") > cutoff)).select(
         "customer_id"
     ).distinct().withColumn("_active", F.lit(1.0))
-    training = past.filter(F.col("recency_days") < 9999).join(after, "customer_id", "left").withColumn(
+    training = past.filter(F.col("recency_days").isNotNull()).join(after, "customer_id", "left").withColumn(
         "label", F.when(F.col("_active").isNull(), 1.0).otherwise(0.0)
     )
     stages, encoded = _categorical(["gender_feature", "marital_feature", "country_feature"])
-    numeric = ["recency_days", "tenure_days", "log_orders", "log_revenue", "age_years"]
+    numeric = ["known_recency", "never_ordered", "tenure_days", "log_orders", "log_revenue", "age_years"]
     pipeline = Pipeline(stages=stages + [
         VectorAssembler(inputCols=numeric + encoded, outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),

@@ -324,35 +324,27 @@ def column_profile(raw: RawTables) -> DataFrame:
     )
 
 
-# Relative standard deviation of the distinct-count sketch, and the estimate
-# below which a column is recounted exactly.
-APPROX_DISTINCT_RSD = 0.01
-EXACT_BELOW = 200
+# Size of the distinct-count sketch (2**14 entries): exact below that many values,
+# and within about 1% beyond.
+SKETCH_LOG_SIZE = 14
 
 
 def approx_column_profile(raw: RawTables) -> DataFrame:
-    """Row, NULL and approximate distinct counts of every raw column in one sketch pass.
-
-    Columns whose estimate is small are recounted exactly; their distinct
-    values are few, so the recount shuffles almost nothing.
-    """
-    cells = _unpivot(raw)
-    sketched = cells.groupBy("table_name", "column_name").agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.count(F.when(F.col("value").isNull(), 1)).alias("null_count"),
-        F.approx_count_distinct("value", APPROX_DISTINCT_RSD).alias("_approx"),
-    )
-    small = sketched.filter(F.col("_approx") < EXACT_BELOW).select("table_name", "column_name")
-    exact = (
-        cells.filter(F.col("value").isNotNull())
-        .join(F.broadcast(small), ["table_name", "column_name"], "left_semi")
-        .groupBy("table_name", "column_name", "value").agg(F.lit(1).alias("_one"))
-        .groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return sketched.join(exact, ["table_name", "column_name"], "left").select(
-        "table_name", "column_name", "row_count", "null_count",
-        F.coalesce(F.col("_exact"), F.col("_approx")).alias("approx_distinct"),
-    )
+    """Row, NULL and approximate distinct counts of every raw column, one aggregate per table."""
+    frames = []
+    for table, df in raw.by_name().items():
+        # The sketch ignores empty strings, so every value gets a prefix.
+        counted = [
+            F.struct(
+                F.lit(c).alias("column_name"),
+                F.count("*").alias("row_count"),
+                F.count(F.when(F.col(c).isNull(), 1)).alias("null_count"),
+                F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg(F.concat(F.lit("v"), c), SKETCH_LOG_SIZE)), F.lit(0)).alias("approx_distinct"),
+            )
+            for c in S.RAW_COLUMNS[table]
+        ]
+        frames.append(df.agg(F.array(*counted).alias("columns")).select(F.lit(table).alias("table_name"), F.inline("columns")))
+    return _union(frames)
 
 
 # Share of all sales lines from which a key counts as hot.

@@ -15,20 +15,6 @@ def read_raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.schema(S.raw_schema(table)).parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan over all cores when its files give fewer splits than that.
-
-    Large inputs split into many tasks on their own and are returned as they
-    are; only a scan with fewer splits than the session's default parallelism
-    (a small input by definition) is redistributed round-robin, so that the
-    per-row parsing that follows runs on every core.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)
-
-
 def with_row_position(df: DataFrame, name: str = "row_position") -> DataFrame:
     """Add the 0-based position of each row in table order.
 
@@ -59,15 +45,10 @@ class RawTables:
     sales: DataFrame
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, folder: str, spread_small: bool = False) -> "RawTables":
-        """The six raw tables of a folder.
-
-        ``spread_small`` applies ``spread`` to the sales lines, the table whose
-        per-row parsing dominates; the dimension extracts stay as scanned.
-        """
+    def from_folder(cls, spark: SparkSession, folder: str) -> "RawTables":
+        """The six raw tables of a folder."""
         def load(table: str) -> DataFrame:
-            df = read_raw(spark, folder, table)
-            return spread(df) if spread_small and table == S.CRM_SALES else df
+            return read_raw(spark, folder, table)
 
         return cls(
             customers=load(S.CRM_CUSTOMERS),

@@ -106,7 +106,9 @@ def test_top_k_keeps_ties_at_the_boundary(spark):
 def test_product_pairs_match_brute_force(spark):
     sales = jobs.silver_sales(spark, data_folder("sf0.001"))
     baskets = defaultdict(set)
-    for r in sales.select("order_number", "product_key").collect():
+    lines = sales.select("order_number", "product_key").collect()
+    orders = len({r.order_number for r in lines} - {None})
+    for r in lines:
         if r.order_number is not None and r.product_key is not None:
             baskets[r.order_number].add(r.product_key)
     pairs = Counter()
@@ -115,7 +117,7 @@ def test_product_pairs_match_brute_force(spark):
         for i, a in enumerate(ordered):
             for b in ordered[i + 1:]:
                 pairs[(a, b)] += 1
-    expected = {(a, b, c, c / len(baskets)) for (a, b), c in pairs.items() if c >= 3}
+    expected = {(a, b, c, c / orders) for (a, b), c in pairs.items() if c >= 3}
     got = {(r.product_a, r.product_b, r.orders, r.support) for r in basket.product_pairs(sales, 3).collect()}
     assert {(a, b, c, round(s, 12)) for a, b, c, s in got} == {(a, b, c, round(s, 12)) for a, b, c, s in expected}
 
