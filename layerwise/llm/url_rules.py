@@ -73,12 +73,13 @@ def match_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
 
     parsed = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     parsed = parsed.withColumns({"host": F.coalesce("host", F.lit("")), "path": F.coalesce("path", F.lit(""))})
-    longest = rules.agg(F.coalesce(F.max(F.size("labels")), F.lit(0)).alias("longest"))
+    # No rule has a host of more labels, so longer suffixes need no look-up.
+    longest = rules.agg(F.max(F.size("labels"))).first()[0] or 0
     labels = F.reverse(F.split("host", r"\.", -1))
     wanted = (
-        parsed.select("host", "path").distinct().crossJoin(F.broadcast(longest)).withColumn("labels", labels)
-        .filter("longest > 0")
-        .select("host", "path", "labels", F.explode(F.sequence(F.lit(1), F.least(F.size("labels"), "longest"))).alias("depth"))
+        parsed.select("host", "path").distinct().withColumn("labels", labels)
+        .filter(F.lit(longest > 0))
+        .select("host", "path", "labels", F.explode(F.sequence(F.lit(1), F.least(F.size("labels"), F.lit(longest)))).alias("depth"))
         .select("host", "path", "depth", _key(F.slice("labels", F.lit(1), F.col("depth")), F.col("path")).alias("key"))
     )
     events = wanted.withColumn("top", F.lit(None).cast(edges.schema["top"].dataType)).unionByName(edges, allowMissingColumns=True)
