@@ -47,12 +47,6 @@ def write_once(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Make ``DataFrame.checkpoint`` write under the shared root."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(shared_root(spark))
-
-
 # Session settings the jobs are designed for on a cluster. Adaptive execution
 # re-plans joins from runtime sizes, splits skewed join partitions (hot product
 # keys and customers, NULL keys) and coalesces small shuffle partitions; the
