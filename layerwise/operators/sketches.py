@@ -1,59 +1,29 @@
-"""Bounded-memory frequency sketches over Spark partitions."""
+"""Bounded-memory frequency sketches."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Values the sketch tracks. Its estimates stay within 3.5/16384 (about 0.02%) of all rows of the truth.
+TRACKED_VALUES = 10_000
+# Share of all rows by which an estimate may fall short of ``share`` and still be reported.
+ERROR_MARGIN = 0.0005
 
-def misra_gries(df: DataFrame, column: str, capacity: int) -> DataFrame:
-    """Per-key lower-bound counts of non-NULL ``column`` values in one pass.
 
-    Each partition folds its Arrow batches into at most ``capacity`` counters
-    (vectorised value counts, then the Misra-Gries reduction); summaries are
-    mergeable, so summing them per key keeps every estimate within
-    ``n / (capacity + 1)`` below the true count, ``n`` being all rows. The
-    output also carries each partition's row count under ``is_total``.
-    """
-
-    # Self-contained so that it ships to the Python workers by value.
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            counts = counts.add(batch[column].value_counts(dropna=True), fill_value=0)
-            if len(counts) > capacity:
-                # Misra-Gries reduction: subtract the (capacity + 1)-th largest count.
-                counts = counts - counts.nlargest(capacity + 1).iloc[-1]
-                counts = counts[counts > 0]
-        yield pd.DataFrame({
-            "key": list(counts.index.astype(str)) + [None],
-            "estimate": list(counts.astype("int64").values) + [rows],
-            "is_total": [False] * len(counts) + [True],
-        })
-
-    partials = df.select(column).mapInPandas(summarize, "key string, estimate long, is_total boolean")
-    return partials.groupBy("is_total", "key").agg(F.sum("estimate").cast("long").alias("estimate"))
-
-
-# Counters per partition summary: estimates are at most n/2001 below the truth.
-HEAVY_HITTER_COUNTERS = 2000
-
-
-def heavy_hitters(df: DataFrame, column: str, share: float, counters: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
-    """Keys holding at least ``share`` of all rows, with estimated counts.
+def heavy_hitters(df: DataFrame, column: str, share: float) -> DataFrame:
+    """Values holding at least ``share`` of all rows, with estimated counts, from one pass.
 
-    A key is reported when its estimate reaches ``share`` minus the sketch's
-    error bound, so no key at or above ``share`` is missed.
+    The margin is wider than the sketch's error, so no value at or above ``share`` is missed.
+    NULL takes no part but counts towards all rows.
     """
-    summary = misra_gries(df, column, counters)
-    total = summary.filter(F.col("is_total")).agg(F.sum("estimate").alias("_n"))
-    keys = summary.filter(~F.col("is_total"))
-    floor = F.col("_n") * F.lit(share) - F.col("_n") / F.lit(counters + 1)
-    return keys.join(F.broadcast(total), on=F.lit(True), how="inner").filter(F.col("estimate") >= floor).select(
-        F.col("key").alias(column), F.col("estimate").alias("line_count")
+    floor = share - ERROR_MARGIN
+    found = df.agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.expr(f"approx_top_k(`{column}`, {math.ceil(1 / floor) + 1}, {TRACKED_VALUES})").alias("_top"),
     )
+    return found.select("_n", F.explode("_top").alias("_v")).filter(
+        F.col("_v.item").isNotNull() & (F.col("_v.count") >= F.col("_n") * floor)
+    ).select(F.col("_v.item").alias(column), F.col("_v.count").alias("line_count"))
