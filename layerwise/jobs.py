@@ -11,10 +11,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from layerwise import schemas as S
-from layerwise.config import require_ansi, run_folder
-from layerwise.operators import sketches
+from layerwise.config import require_ansi, run_folder, write_once
 from layerwise.functions import parse_int
-from layerwise.plans import basket, cleansing, gold, identity, models, quality, refresh, reports, silver
+from layerwise.operators import sketches
+from layerwise.operators.cleanse import CleanseResult
+from layerwise.operators.integrity import require_unique
+from layerwise.plans import basket, cleansing, gold, history, identity, models, quality, refresh, reports, silver
 from layerwise.plans.storage import Warehouse
 from layerwise.sources.raw import RawTables, read_raw, with_row_position
 from layerwise.streaming.sales import late_arrivals
@@ -24,40 +26,68 @@ def _raw(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return read_raw(spark, folder, table)
 
 
-def _customers(spark: SparkSession, folder: str) -> DataFrame:
+def _build_customers(spark: SparkSession, folder: str) -> DataFrame:
     require_ansi(spark)
-    return silver.load_customers(
+    return silver.build_customers(
         _raw(spark, folder, S.CRM_CUSTOMERS), _raw(spark, folder, S.ERP_DEMOGRAPHICS), _raw(spark, folder, S.ERP_LOCATIONS)
     )
 
 
-def _products(spark: SparkSession, folder: str) -> DataFrame:
+def _build_products(spark: SparkSession, folder: str) -> DataFrame:
     require_ansi(spark)
-    return silver.load_products(_raw(spark, folder, S.CRM_PRODUCTS), _raw(spark, folder, S.ERP_CATEGORIES))
+    return silver.build_products(_raw(spark, folder, S.CRM_PRODUCTS), _raw(spark, folder, S.ERP_CATEGORIES))
+
+
+def _customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers built once for this run, then checked and read from the written rows."""
+    return require_unique(write_once(_build_customers(spark, folder), "customers"), "customer_id", "silver customers")
+
+
+def _products(spark: SparkSession, folder: str) -> DataFrame:
+    """Product versions built once for this run, then checked and read from the written rows."""
+    return require_unique(write_once(_build_products(spark, folder), "products"), "product_id", "silver products")
 
 
 def _sales_derived(spark: SparkSession, folder: str) -> DataFrame:
     return silver.build_sales_derived(_raw(spark, folder, S.CRM_SALES))
 
 
+def _checked_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed sales lines for reports that use no customer or product attribute.
+
+    Such a report still refuses extracts whose customers or products are broken,
+    but it needs no join to them.
+    """
+    _customers(spark, folder)
+    _products(spark, folder)
+    return _sales_derived(spark, folder)
+
+
+def _store(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
+    """Replace a silver table after checking its key, and return the stored rows."""
+    warehouse = Warehouse(spark, run_folder(spark, "warehouse"))
+    warehouse.replace("silver", table, rows, validate=refresh.key_check(table))
+    return warehouse.table("silver", table)
+
+
 def silver_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed customers with ERP birth date and country; fails on bad casts or key violations."""
-    return _customers(spark, folder)
+    """Store typed customers with ERP birth date and country; fails on bad casts or key violations."""
+    return _store(spark, "customers", _build_customers(spark, folder))
 
 
 def silver_products(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed product versions with ERP category and maintenance flag; strict and key-checked."""
-    return _products(spark, folder)
+    """Store typed product versions with ERP category and maintenance flag; strict and key-checked."""
+    return _store(spark, "products", _build_products(spark, folder))
 
 
 def silver_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed sales lines; unparseable values become NULL."""
-    return silver.build_sales(_raw(spark, folder, S.CRM_SALES))
+    """Store typed sales lines; unparseable values become NULL. Returns them without the derived columns."""
+    return sales_derived_columns(spark, folder).select(*S.SALES_SCHEMA.names)
 
 
 def sales_derived_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed sales lines with days to ship, the late flag and revenue."""
-    return _sales_derived(spark, folder)
+    """Store typed sales lines with days to ship, the late flag and revenue."""
+    return _store(spark, "sales", _sales_derived(spark, folder))
 
 
 def dim_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,12 +141,12 @@ def sales_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_sales_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, customers, orders and units per order month."""
-    return reports.monthly_sales_trend(flat_sales(spark, folder))
+    return reports.monthly_sales_trend(_checked_sales(spark, folder))
 
 
 def running_total_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly revenue with a running total and moving average price within each year."""
-    return reports.running_total_sales(flat_sales(spark, folder))
+    return reports.running_total_sales(_checked_sales(spark, folder))
 
 
 def product_yoy_performance(spark: SparkSession, folder: str) -> DataFrame:
@@ -136,7 +166,7 @@ def product_cost_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     """VIP, Regular and New customers by spending and relationship length."""
-    return reports.customer_segments(flat_sales(spark, folder))
+    return reports.customer_segments(_checked_sales(spark, folder))
 
 
 def top_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,7 +176,7 @@ def top_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The ten customers by revenue and the ten with the fewest orders."""
-    return reports.top_customers(flat_sales(spark, folder))
+    return reports.top_customers(_checked_sales(spark, folder))
 
 
 def country_sales(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,17 +196,17 @@ def gender_marital_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def shipping_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Late share and days to ship per order month."""
-    return reports.shipping_performance(flat_sales(spark, folder))
+    return reports.shipping_performance(_checked_sales(spark, folder))
 
 
 def order_totals(spark: SparkSession, folder: str) -> DataFrame:
     """One header row per order number."""
-    return reports.order_totals(fact_sales(spark, folder))
+    return reports.order_totals(_checked_sales(spark, folder))
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     """Customers by first-order month and their activity in later months."""
-    return reports.cohort_retention(flat_sales(spark, folder))
+    return reports.cohort_retention(_checked_sales(spark, folder))
 
 
 def repurchase_intervals(spark: SparkSession, folder: str) -> DataFrame:
@@ -191,7 +221,7 @@ def product_cost_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def first_purchase_products(spark: SparkSession, folder: str) -> DataFrame:
     """Products bought in customers' first orders."""
-    return reports.first_purchase_products(fact_sales(spark, folder))
+    return reports.first_purchase_products(_checked_sales(spark, folder))
 
 
 def late_sales_by_product(spark: SparkSession, folder: str) -> DataFrame:
@@ -201,7 +231,8 @@ def late_sales_by_product(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_profile_report(spark: SparkSession, folder: str) -> DataFrame:
     """One row per known customer with segment, age, recency and averages."""
-    return reports.customer_profile_report(dim_customers(spark, folder), flat_sales(spark, folder))
+    _products(spark, folder)
+    return reports.customer_profile_report(dim_customers(spark, folder), _sales_derived(spark, folder))
 
 
 def approx_revenue_quantiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -280,7 +311,7 @@ def sales_orphans(spark: SparkSession, folder: str) -> DataFrame:
 
 def sales_amount_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     """Typed sales lines with a missing, non-positive or inconsistent amount."""
-    return quality.sales_amount_mismatches(silver_sales(spark, folder))
+    return quality.sales_amount_mismatches(_sales_derived(spark, folder))
 
 
 def product_version_anomalies(spark: SparkSession, folder: str) -> DataFrame:
@@ -319,24 +350,51 @@ def customer_enrichment_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return quality.customer_enrichment_gaps(_raw_tables(spark, folder))
 
 
+def _cleansed(spark: SparkSession, table: str, result: CleanseResult) -> CleanseResult:
+    return cleansing.store(Warehouse(spark, run_folder(spark, "warehouse")), table, result)
+
+
 def cleanse_customers(spark: SparkSession, folder: str) -> DataFrame:
     """CRM customer rows accepted by the cleansing step."""
-    return cleansing.cleanse_customers(_raw(spark, folder, S.CRM_CUSTOMERS)).accepted
+    return _cleansed(spark, "customers", cleansing.cleanse_customers(_raw(spark, folder, S.CRM_CUSTOMERS))).accepted
 
 
 def cleanse_customers_rejected(spark: SparkSession, folder: str) -> DataFrame:
     """CRM customer rows set aside by the cleansing step, with the reason."""
-    return cleansing.cleanse_customers(_raw(spark, folder, S.CRM_CUSTOMERS)).rejected
+    return _cleansed(spark, "customers", cleansing.cleanse_customers(_raw(spark, folder, S.CRM_CUSTOMERS))).rejected
 
 
 def cleanse_products(spark: SparkSession, folder: str) -> DataFrame:
     """CRM product rows accepted by the cleansing step."""
-    return cleansing.cleanse_products(_raw(spark, folder, S.CRM_PRODUCTS)).accepted
+    return _cleansed(spark, "products", cleansing.cleanse_products(_raw(spark, folder, S.CRM_PRODUCTS))).accepted
 
 
 def cleanse_products_rejected(spark: SparkSession, folder: str) -> DataFrame:
     """CRM product rows set aside by the cleansing step, with the reason."""
-    return cleansing.cleanse_products(_raw(spark, folder, S.CRM_PRODUCTS)).rejected
+    return _cleansed(spark, "products", cleansing.cleanse_products(_raw(spark, folder, S.CRM_PRODUCTS))).rejected
+
+
+def cleanse_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales lines fit for reports: re-sent lines counted once, wrong amounts repaired."""
+    return _cleansed(spark, "sales", cleansing.cleanse_sales(_raw(spark, folder, S.CRM_SALES))).accepted
+
+
+def customer_monthly_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Each buying customer's month and history up to it, free of later knowledge."""
+    return reports.customer_monthly_snapshot(_sales_derived(spark, folder))
+
+
+def customer_change_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Versions of every customer over the dated extracts, each with its validity period."""
+    return history.customer_versions(
+        _raw(spark, folder, S.CRM_CUSTOMER_LOADS), _raw(spark, folder, S.ERP_LOCATION_LOADS)
+    )
+
+
+def fact_sales_customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sales line with the customer version valid on its order date."""
+    versions = write_once(customer_change_history(spark, folder), "customer-versions")
+    return history.sales_with_customer_version(_sales_derived(spark, folder), versions)
 
 
 def _fresh_warehouse(spark: SparkSession, folder: str) -> Warehouse:
@@ -359,6 +417,11 @@ def silver_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.silver_refresh(_fresh_warehouse(spark, folder))
 
 
+def cleansed_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the silver layer from dirty extracts, setting aside what cannot be stored."""
+    return refresh.cleansed_refresh(_fresh_warehouse(spark, folder))
+
+
 def gold_views(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the seven gold views over freshly refreshed silver tables."""
     warehouse = _fresh_warehouse(spark, folder)
@@ -407,7 +470,7 @@ def approx_heavy_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of product keys bought together in at least 20 orders."""
-    return basket.product_pairs(silver_sales(spark, folder))
+    return basket.product_pairs(_sales_derived(spark, folder))
 
 
 def late_shipment_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -423,12 +486,13 @@ def rfm_kmeans(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly revenue with a twelve-month forecast."""
-    return models.revenue_forecast(flat_sales(spark, folder))
+    return models.revenue_forecast(_checked_sales(spark, folder))
 
 
 def customer_churn_model(spark: SparkSession, folder: str) -> DataFrame:
     """Churn probability for every customer."""
-    return models.customer_churn_model(flat_sales(spark, folder), dim_customers(spark, folder))
+    _products(spark, folder)
+    return models.customer_churn_model(_sales_derived(spark, folder), dim_customers(spark, folder))
 
 
 def join_customer_demographics(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,6 +22,16 @@ class CleanseResult:
     rejected: DataFrame
 
 
+def best_row(df: DataFrame, keys: list[str], preference: list[Column], columns: list[str]) -> DataFrame:
+    """One row per key: ``columns`` of the row whose ``preference`` values are greatest, NULL lowest.
+
+    Rows that tie on every preference must agree on ``columns``. NULL keys form one group.
+    """
+    rank = F.struct(*[p.alias(f"_p{i}") for i, p in enumerate(preference)], F.struct(*columns).alias("_row"))
+    best = df.groupBy(*keys).agg(F.max(rank).alias("_best"))
+    return best.select(*keys, "_best._row.*")
+
+
 def cleanse(
     df: DataFrame,
     key: Column,

@@ -8,6 +8,9 @@ half applied.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,9 +30,11 @@ def merge_by_order(stored: DataFrame, batch: DataFrame, key: str = "order_number
     return kept.unionByName(batch)
 
 
-def upsert(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """Overwrite stored rows whose key the changes carry and insert new keys."""
-    return stored.join(changes.select(key), key, "left_anti").unionByName(changes)
+def upsert(stored: DataFrame, changes: DataFrame, *key: str) -> DataFrame:
+    """Overwrite stored rows whose key the changes carry and insert new keys. NULL is a key value like any other."""
+    old, new = stored.alias("old"), changes.select(*key).alias("new")
+    same = reduce(and_, (F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in key))
+    return old.join(new, same, "left_anti").unionByName(changes)
 
 
 def apply_merge(warehouse: Warehouse, table: str, batch: DataFrame, batch_id: str, key: str = "order_number") -> int:

@@ -1,4 +1,4 @@
-"""Cleansing rules for the CRM customer and product extracts."""
+"""Cleansing rules for the CRM customer, product and sales extracts."""
 
 from __future__ import annotations
 
@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from layerwise import schemas as S
 from layerwise.functions import empty_to_null, parse_date, parse_decimal, parse_int
 from layerwise.operators.cleanse import CleanseResult, cleanse
+from layerwise.plans import silver
+from layerwise.plans.quality import amount_issue, expected_amount
+from layerwise.plans.storage import Warehouse
 
 
 def _unparsed(raw: str, parsed) -> F.Column:
@@ -36,3 +39,53 @@ def cleanse_products(crm: DataFrame) -> CleanseResult:
     )
     preference = [start] + [F.col(c) for c in cols if c != "prd_start_dt"] + [F.col("prd_start_dt")]
     return cleanse(crm, parse_int("prd_id"), bad, preference, cols)
+
+
+# Copies written out per generated array, so that no array grows with the number of copies.
+COPIES_PER_ARRAY = 10_000
+
+
+def _repeated(rows: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its ``times`` column says; zero drops it."""
+    last = F.col(times) - 1
+    blocks = rows.filter(last >= 0).withColumn("_block", F.explode(F.sequence(F.lit(0), F.floor(last / COPIES_PER_ARRAY))))
+    left = F.least(F.lit(COPIES_PER_ARRAY), F.col(times) - F.col("_block") * COPIES_PER_ARRAY)
+    return blocks.withColumn("_copy", F.explode(F.sequence(F.lit(1), left))).drop("_block", "_copy", times)
+
+
+def cleanse_sales(raw: DataFrame) -> CleanseResult:
+    """Count re-sent lines once, repair wrong amounts and set aside lines without a usable one.
+
+    Lines equal in all raw columns are one line sent again: one copy goes on, the others
+    are rejected as 'resent'. A missing, non-positive or inconsistent amount becomes
+    quantity times price; where that gives no positive amount, the line is rejected as
+    'no_amount'. Accepted lines are typed and say whether they were ``repaired``; rejected
+    ones keep their raw columns. Copies are counted before the shuffle, so a line sent
+    millions of times costs one row per task.
+    """
+    columns = list(S.RAW_COLUMNS[S.CRM_SALES])
+    lines = raw.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    typed = F.struct(*silver.sales_columns())
+    amount = lambda: F.col("_typed.sales_amount")
+    judged = lines.withColumn("_typed", typed)
+    quantity, price = F.col("_typed.quantity"), F.col("_typed.price")
+    repaired = amount_issue(amount(), quantity, price).isNotNull()
+    usable = expected_amount(quantity, price).try_cast("decimal(12,2)")
+    judged = judged.withColumn("_repaired", repaired).withColumn(
+        "_amount", F.when(~repaired, amount()).when(usable > 0, usable)
+    )
+    accepted = judged.filter(F.col("_amount").isNotNull()).select(
+        *[F.col("_amount").alias(c) if c == "sales_amount" else F.col(f"_typed.{c}") for c in S.SALES_SCHEMA.names],
+        F.col("_repaired").alias("repaired"),
+    )
+    resent = _repeated(judged.select(*columns, (F.col("_copies") - 1).alias("_copies")), "_copies")
+    without = judged.filter(F.col("_amount").isNull()).select(*columns)
+    rejected = resent.withColumn("reason", F.lit("resent")).unionByName(without.withColumn("reason", F.lit("no_amount")))
+    return CleanseResult(accepted=accepted, rejected=rejected)
+
+
+def store(warehouse: Warehouse, table: str, result: CleanseResult) -> CleanseResult:
+    """Publish accepted and rejected rows together, and return them as stored."""
+    names = (f"{table}_accepted", f"{table}_rejected")
+    warehouse.replace_all("bronze", dict(zip(names, (result.accepted, result.rejected))))
+    return CleanseResult(*(warehouse.table("bronze", name) for name in names))

@@ -16,6 +16,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from layerwise.config import write_once
 from layerwise.plans.gold import order_month
 
 
@@ -25,12 +26,12 @@ def _category(c: str) -> F.Column:
 
 
 def _categorical(columns: list[str]) -> tuple[list, list[str]]:
-    """Indexers and encoders for string columns; unseen and NULL values get their own slot."""
-    stages, encoded = [], []
-    for c in columns:
-        stages.append(StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep"))
-        stages.append(OneHotEncoder(inputCol=f"{c}_idx", outputCol=f"{c}_vec", handleInvalid="keep"))
-        encoded.append(f"{c}_vec")
+    """One indexer and one encoder for all string columns; unseen and NULL values get their own slot."""
+    indexed, encoded = [f"{c}_idx" for c in columns], [f"{c}_vec" for c in columns]
+    stages = [
+        StringIndexer(inputCols=columns, outputCols=indexed, handleInvalid="keep"),
+        OneHotEncoder(inputCols=indexed, outputCols=encoded, handleInvalid="keep"),
+    ]
     return stages, encoded
 
 
@@ -62,7 +63,7 @@ def is_held_out(order_number: F.Column) -> F.Column:
 
 def late_shipment_model(flat: DataFrame) -> DataFrame:
     """Train a logistic model of late shipment and score every line with a known outcome."""
-    features = late_shipment_features(flat)
+    features = write_once(late_shipment_features(flat), "late-shipment-features")
     cat_stages, encoded = _categorical(
         ["order_month_of_year", "order_weekday", "category_feature", "product_line_feature", "country_feature"]
     )
@@ -221,7 +222,7 @@ def customer_churn_model(flat: DataFrame, customers: DataFrame) -> DataFrame:
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
         LogisticRegression(maxIter=50, regParam=0.01),
     ])
-    model = pipeline.fit(training)
+    model = pipeline.fit(write_once(training, "churn-training"))
     current = _churn_features(_customer_history(flat, customers, latest), latest)
     return model.transform(current).select(
         "customer_id",

@@ -260,14 +260,24 @@ def sales_orphans(raw: RawTables) -> DataFrame:
     )
 
 
+def expected_amount(quantity: Column, price: Column) -> Column:
+    """Quantity times the absolute price, NULL if either is missing."""
+    return (quantity * F.abs(price)).cast("decimal(23,2)")
+
+
+def amount_issue(amount: Column, quantity: Column, price: Column) -> Column:
+    """What is wrong with a line's amount, or NULL."""
+    return (
+        F.when(amount.isNull(), "missing")
+        .when(amount <= 0, "non_positive")
+        .when(amount != expected_amount(quantity, price), "mismatch")
+    )
+
+
 def sales_amount_mismatches(sales: DataFrame) -> DataFrame:
     """Typed sales lines whose amount is missing, not positive, or not quantity times price."""
-    expected = (F.col("quantity") * F.abs(F.col("price"))).cast("decimal(23,2)")
-    issue = (
-        F.when(F.col("sales_amount").isNull(), "missing")
-        .when(F.col("sales_amount") <= 0, "non_positive")
-        .when(F.col("quantity").isNotNull() & F.col("price").isNotNull() & (F.col("sales_amount") != expected), "mismatch")
-    )
+    expected = expected_amount(F.col("quantity"), F.col("price"))
+    issue = amount_issue(F.col("sales_amount"), F.col("quantity"), F.col("price"))
     return sales.select(
         "order_number", "product_key", "sales_amount", "quantity", "price",
         expected.alias("expected_amount"), issue.alias("issue"),

@@ -8,11 +8,14 @@ refresh, so redoing a table gives the same contents as doing it once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from layerwise import schemas as S
 from layerwise.operators.integrity import require_unique
-from layerwise.plans import bronze, gold, silver
+from layerwise.plans import bronze, cleansing, gold, silver
 from layerwise.plans.storage import LoadFailed, Warehouse, content_hash
 from layerwise.sources.raw import RawTables
 
@@ -32,31 +35,35 @@ def load_bronze_tables(warehouse: Warehouse, raw: RawTables, refresh_id: str | N
     return warehouse.spark.createDataFrame(loaded, "table_name string, row_count bigint")
 
 
-def silver_builds(warehouse: Warehouse) -> list[tuple[str, DataFrame, str | None]]:
-    """(silver table, its rows built from bronze, its key) in load order."""
+def silver_builds(warehouse: Warehouse) -> list[tuple[str, DataFrame]]:
+    """(silver table, its rows built from bronze) in load order."""
     raw = RawTables.from_tables(warehouse.spark, "bronze")
     return [
-        ("customers", silver.build_customers(raw.customers, raw.demographics, raw.locations), "customer_id"),
-        ("products", silver.build_products(raw.products, raw.categories), "product_id"),
-        ("sales", silver.build_sales_derived(raw.sales), None),
+        ("customers", silver.build_customers(raw.customers, raw.demographics, raw.locations)),
+        ("products", silver.build_products(raw.products, raw.categories)),
+        ("sales", silver.build_sales_derived(raw.sales)),
     ]
 
 
+def key_check(table: str) -> Callable[[DataFrame], None]:
+    """The validation of a silver table: its key, where it has one, is complete and unique."""
+    def validate(staged: DataFrame) -> None:
+        if table in S.SILVER_KEYS:
+            require_unique(staged, S.SILVER_KEYS[table], f"silver {table}")
+
+    return validate
+
+
 def silver_refresh(warehouse: Warehouse, refresh_id: str | None = None) -> DataFrame:
     """Replace each silver table after its own validation; a failing one keeps its old rows."""
     done = warehouse.completed(refresh_id) if refresh_id else set()
     results = []
-    for table, rows, key in silver_builds(warehouse):
+    for table, rows in silver_builds(warehouse):
         if ("silver", table) in done:
             results.append((table, warehouse.table("silver", table).count(), "replaced"))
             continue
-
-        def validate(staged: DataFrame, key: str | None = key, table: str = table) -> None:
-            if key is not None:
-                require_unique(staged, key, f"silver {table}")
-
         try:
-            count = warehouse.replace("silver", table, rows, validate=validate, refresh_id=refresh_id)
+            count = warehouse.replace("silver", table, rows, validate=key_check(table), refresh_id=refresh_id)
             results.append((table, count, "replaced"))
         except LoadFailed:
             previous = warehouse.table("silver", table).count() if warehouse.holds("silver", table) else 0
@@ -65,6 +72,37 @@ def silver_refresh(warehouse: Warehouse, refresh_id: str | None = None) -> DataF
     return warehouse.spark.createDataFrame(results, "table_name string, row_count bigint, status string")
 
 
+def cleansed_refresh(warehouse: Warehouse) -> DataFrame:
+    """Replace the silver tables from dirty extracts, whatever they hold, and count what became of their rows.
+
+    Rows that a strict load would refuse are stored apart with the reason. Customers and
+    products find their ERP rows by normalised keys. All three tables are published
+    together, so a run that breaks off changes none of them.
+    """
+    raw = RawTables.from_tables(warehouse.spark, "bronze")
+    clean = {
+        "customers": cleansing.store(warehouse, "customers", cleansing.cleanse_customers(raw.customers)),
+        "products": cleansing.store(warehouse, "products", cleansing.cleanse_products(raw.products)),
+        "sales": cleansing.store(warehouse, "sales", cleansing.cleanse_sales(raw.sales)),
+    }
+    stored = warehouse.replace_all("silver", {
+        "customers": silver.match_customers(clean["customers"].accepted, raw.demographics, raw.locations),
+        "products": silver.match_products(clean["products"].accepted, raw.categories),
+        "sales": silver.with_derived_columns(clean["sales"].accepted.drop("repaired")),
+    }, {table: key_check(table) for table in clean})
+    follow_silver(warehouse)
+    enriched = {
+        "customers": warehouse.table("silver", "customers").filter(F.col("country").isNotNull()).count(),
+        "products": warehouse.table("silver", "products").filter(F.col("category").isNotNull()).count(),
+        "sales": None,
+    }
+    read = {"customers": raw.customers, "products": raw.products, "sales": raw.sales}
+    counts = [(t, read[t].count(), stored[t], clean[t].rejected.count(), enriched[t]) for t in clean]
+    return warehouse.spark.createDataFrame(
+        counts, "table_name string, raw_rows long, loaded_rows long, rejected_rows long, enriched_rows long"
+    )
+
+
 def gold_frames(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The gold objects as lazy DataFrames over the stored silver tables."""
     customers = gold.dim_customers(warehouse.table("silver", "customers"))
@@ -102,13 +140,18 @@ def publish_gold_views(warehouse: Warehouse) -> DataFrame:
     return warehouse.spark.createDataFrame(counts, "view_name string, row_count bigint")
 
 
-def warehouse_refresh(warehouse: Warehouse, exports: str, refresh_id: str | None = None) -> DataFrame:
-    """Load bronze from CSV, refresh silver, publish gold, stopping at the first failed layer."""
+def warehouse_refresh(
+    warehouse: Warehouse, exports: str, refresh_id: str | None = None, single_line: frozenset[str] = frozenset()
+) -> DataFrame:
+    """Load bronze from CSV, refresh silver, publish gold, stopping at the first failed layer.
+
+    ``single_line`` names tables whose exports hold no quoted line breaks, so that large files split.
+    """
     warehouse.setup()
     done = warehouse.completed(refresh_id) if refresh_id else set()
     objects = []
     try:
-        bronze_counts = bronze.load_all(warehouse, exports, refresh_id=refresh_id, skip=done)
+        bronze_counts = bronze.load_all(warehouse, exports, refresh_id=refresh_id, skip=done, single_line=single_line)
     except LoadFailed as exc:
         raise RefreshFailed(f"bronze layer failed: {exc}") from exc
     objects += [("bronze", r.table_name, r.row_count) for r in bronze_counts.collect()]

@@ -420,3 +420,41 @@ def approx_revenue_quantiles(flat: DataFrame) -> DataFrame:
         F.col("_q.revenue_at_q").cast("decimal(12,2)").alias("revenue_at_q"),
         "lines",
     )
+
+
+def customer_monthly_snapshot(sales: DataFrame) -> DataFrame:
+    """Every customer's orders and revenue per month and to date, from their first order month on.
+
+    Rows run to the latest order month of any customer; months without orders repeat the
+    totals so far. Nothing in a row depends on later lines, so it can train a model that
+    predicts the future. An order seen in several months counts in the first for the
+    totals to date. Windows hold one row per month and order, never raw lines.
+    """
+    lines = sales.filter(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+    per_order = lines.groupBy("customer_id", "order_number", order_month().alias("month")).agg(
+        F.sum("revenue").alias("revenue")
+    )
+    first = F.min("month").over(Window.partitionBy("customer_id", "order_number"))
+    monthly = per_order.withColumn("_first", first).groupBy("customer_id", "month").agg(
+        F.count("order_number").alias("orders"),
+        F.count(F.when(F.col("month") == F.col("_first"), F.col("order_number"))).alias("_new_orders"),
+        F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(22,2)").alias("revenue"),
+    )
+    in_time = Window.partitionBy("customer_id").orderBy("month")
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, 0)
+    latest = lines.agg(F.trunc(F.max("order_date"), "month").alias("_latest"))
+    until = F.coalesce(F.add_months(F.lead("month").over(in_time), -1), F.col("_latest"))
+    filled = with_global(monthly, latest).select(
+        "customer_id", "month", "orders", "revenue",
+        F.sum("_new_orders").over(so_far).alias("orders_to_date"),
+        F.sum("revenue").over(so_far).cast("decimal(22,2)").alias("revenue_to_date"),
+        F.sequence(F.col("month"), until, F.expr("INTERVAL 1 MONTH")).alias("_months"),
+    ).withColumn("snapshot_month", F.explode("_months"))
+    has_lines = F.col("snapshot_month") == F.col("month")
+    return filled.select(
+        "customer_id", "snapshot_month",
+        F.when(has_lines, F.col("orders")).otherwise(0).cast("bigint").alias("orders"),
+        F.when(has_lines, F.col("revenue")).otherwise(0).cast("decimal(22,2)").alias("revenue"),
+        "orders_to_date", "revenue_to_date",
+        (_month_index(F.col("snapshot_month")) - _month_index(F.col("month"))).cast("int").alias("months_since_order"),
+    )

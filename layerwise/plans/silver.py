@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from layerwise.functions import (
     empty_to_null,
+    normalize_customer_id,
+    normalize_product_key,
     parse_date,
     parse_decimal,
     parse_flag,
@@ -21,6 +23,8 @@ from layerwise.functions import (
     strict,
     trim_spaces,
 )
+from layerwise.functions.keys import DEMOGRAPHICS_PREFIX, LOCATIONS_PREFIX
+from layerwise.operators.cleanse import best_row
 from layerwise.operators.integrity import require_unique
 
 
@@ -104,6 +108,28 @@ def build_products(crm: DataFrame, categories: DataFrame, strict_casts: bool = T
     return products_from_joined(join_product_sources(crm, categories), strict_casts)
 
 
+def match_customers(crm: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
+    """Silver customers from cleansed CRM rows, with ERP rows matched on normalised ids.
+
+    Of several ERP rows for one id, the one with the greatest values counts. A birth date
+    that does not parse becomes NULL.
+    """
+    born = best_row(demographics.withColumn("_id", normalize_customer_id("cid", DEMOGRAPHICS_PREFIX)),
+                    ["_id"], [F.col("bdate"), F.col("gen")], ["bdate"])
+    lives = best_row(locations.withColumn("_id", normalize_customer_id("cid", LOCATIONS_PREFIX)),
+                     ["_id"], [F.col("cntry")], ["cntry"])
+    keyed = crm.withColumn("_id", normalize_customer_id("cst_id"))
+    return customers_from_joined(keyed.join(born, "_id", "left").join(lives, "_id", "left"), strict_casts=False)
+
+
+def match_products(crm: DataFrame, categories: DataFrame) -> DataFrame:
+    """Silver products from cleansed CRM rows, with the category of the normalised key."""
+    values = ["cat", "subcat", "maintenance"]
+    category = best_row(categories.withColumn("_key", normalize_product_key("id")), ["_key"], [F.col(c) for c in values], values)
+    keyed = crm.withColumn("_key", normalize_product_key("prd_key"))
+    return products_from_joined(keyed.join(category, "_key", "left"), strict_casts=False)
+
+
 def load_customers(crm: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
     """Strict customer build, checked: fails on a bad cast or a NULL or repeated id."""
     return require_unique(build_customers(crm, demographics, locations), "customer_id", "silver customers")
@@ -114,9 +140,9 @@ def load_products(crm: DataFrame, categories: DataFrame) -> DataFrame:
     return require_unique(build_products(crm, categories), "product_id", "silver products")
 
 
-def build_sales(raw_sales: DataFrame) -> DataFrame:
-    """Typed sales lines, one per raw line; text that does not parse becomes NULL."""
-    return raw_sales.select(
+def sales_columns() -> list[Column]:
+    """The typed columns of a raw sales line; text that does not parse becomes NULL."""
+    return [
         F.col("sls_ord_num").alias("order_number"),
         F.col("sls_prd_key").alias("product_key"),
         parse_int("sls_cust_id").alias("customer_id"),
@@ -126,7 +152,12 @@ def build_sales(raw_sales: DataFrame) -> DataFrame:
         parse_decimal("sls_sales").alias("sales_amount"),
         parse_int("sls_quantity").alias("quantity"),
         parse_decimal("sls_price").alias("price"),
-    )
+    ]
+
+
+def build_sales(raw_sales: DataFrame) -> DataFrame:
+    """Typed sales lines, one per raw line."""
+    return raw_sales.select(*sales_columns())
 
 
 def with_derived_columns(sales: DataFrame) -> DataFrame:

@@ -108,7 +108,7 @@ class Warehouse:
             version = self._new_version()
             path = f"{self.path(layer, table)}/{version}"
             self.spark.createDataFrame([], schema).write.parquet(path)
-            self.log(None, layer, table, version, 0)
+            self.log([(None, layer, table, version, 0)])
         self.spark.catalog.createTable(self.name(layer, table), path=path, source="parquet", schema=schema)
 
     def _point(self, layer: str, table: str, path: str, schema: T.StructType) -> None:
@@ -157,28 +157,44 @@ class Warehouse:
         Returns the number of rows now stored. Raises ``LoadFailed`` (live table
         unchanged) when writing the staged copy or validating it fails.
         """
-        version = self._new_version()
-        path = f"{self.path(layer, table)}/{version}"
-        try:
-            self._check_columns(self.name(layer, table), rows)
-            rows.write.mode("errorifexists").parquet(path)
-            written = self.spark.read.parquet(path)
-            if validate is not None:
-                validate(written)
-            row_count = written.count()
-        except Exception as exc:
-            raise LoadFailed(f"{layer}.{table}: {exc}") from exc
-        self.log(refresh_id, layer, table, version, row_count)
-        self._point(layer, table, path, written.schema)
-        return row_count
+        return self.replace_all(layer, {table: rows}, {table: validate} if validate else None, refresh_id)[table]
+
+    def replace_all(
+        self,
+        layer: str,
+        tables: dict[str, DataFrame],
+        validate: dict[str, Callable[[DataFrame], None]] | None = None,
+        refresh_id: str | None = None,
+    ) -> dict[str, int]:
+        """Replace several tables of a layer together: all are written and validated before any is published.
+
+        Returns the number of rows now stored in each.
+        """
+        written, published = {}, []
+        for table, rows in tables.items():
+            version = self._new_version()
+            path = f"{self.path(layer, table)}/{version}"
+            try:
+                self._check_columns(self.name(layer, table), rows)
+                rows.write.mode("errorifexists").parquet(path)
+                written[table] = self.spark.read.parquet(path)
+                if validate and table in validate:
+                    validate[table](written[table])
+                published.append((refresh_id, layer, table, version, written[table].count()))
+            except Exception as exc:
+                raise LoadFailed(f"{layer}.{table}: {exc}") from exc
+        self.log(published)
+        for _, _, table, version, _ in published:
+            self._point(layer, table, f"{self.path(layer, table)}/{version}", written[table].schema)
+        return {table: count for _, _, table, _, count in published}
 
     # Publication log: one appended row per published version of a table.
     def _log_path(self) -> str:
         return f"{self.root}/_published"
 
-    def log(self, refresh_id: str | None, layer: str, table: str, version: str, row_count: int) -> None:
-        row = [(refresh_id, layer, table, version, int(row_count))]
-        self.spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._log_path())
+    def log(self, published: list[tuple]) -> None:
+        """Publish table versions in one file, so that all of them appear at once."""
+        self.spark.createDataFrame(published, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self._log_path())
 
     def completed(self, refresh_id: str) -> set[tuple[str, str]]:
         """(layer, table) pairs already published by this refresh or batch."""

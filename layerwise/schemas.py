@@ -29,6 +29,14 @@ RAW_COLUMNS: dict[str, tuple[str, ...]] = {
 
 RAW_TABLES: tuple[str, ...] = tuple(RAW_COLUMNS)
 
+# Dated full extracts, kept month after month: the raw columns behind the date of the extract.
+CRM_CUSTOMER_LOADS = "crm_cust_info_loads"
+ERP_LOCATION_LOADS = "erp_loc_a101_loads"
+LOAD_COLUMNS: dict[str, tuple[str, ...]] = {
+    CRM_CUSTOMER_LOADS: ("load_dt", *RAW_COLUMNS[CRM_CUSTOMERS]),
+    ERP_LOCATION_LOADS: ("load_dt", *RAW_COLUMNS[ERP_LOCATIONS]),
+}
+
 # Source files of each extract, relative to the folder that holds the exports.
 RAW_SOURCE_FILES: dict[str, str] = {
     CRM_CUSTOMERS: "source_crm/cust_info.csv",
@@ -41,7 +49,7 @@ RAW_SOURCE_FILES: dict[str, str] = {
 
 
 def raw_schema(table: str) -> T.StructType:
-    return T.StructType([T.StructField(c, T.StringType(), True) for c in RAW_COLUMNS[table]])
+    return T.StructType([T.StructField(c, T.StringType(), True) for c in (RAW_COLUMNS | LOAD_COLUMNS)[table]])
 
 
 CUSTOMERS_SCHEMA = T.StructType([

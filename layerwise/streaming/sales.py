@@ -49,9 +49,9 @@ def read_sink(spark: SparkSession, target: str, schema) -> DataFrame:
     return spark.read.schema(schema).parquet(target)
 
 
-def daily_revenue_updates(lines: DataFrame) -> DataFrame:
+def daily_revenue_updates(lines: DataFrame, *by: str) -> DataFrame:
     """Running lines, units and revenue per order day; every day's state is kept, so late lines count."""
-    return lines.filter(F.col("order_date").isNotNull()).groupBy("order_date").agg(
+    return lines.filter(F.col("order_date").isNotNull()).groupBy("order_date", *by).agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("quantity").cast("bigint").alias("units"),
         F.sum("revenue").cast("decimal(22,2)").alias("revenue"),
@@ -62,12 +62,31 @@ def track_daily_revenue(
     spark: SparkSession, source: str, warehouse: Warehouse, checkpoint: str, files_per_batch: int | None = None
 ) -> StreamingQuery:
     """Maintain ``silver.daily_revenue``: each micro-batch upserts the days it updated."""
-    updates = daily_revenue_updates(silver.build_sales_derived(raw_sales_stream(spark, source, files_per_batch)))
+    lines = silver.build_sales_derived(raw_sales_stream(spark, source, files_per_batch))
+    return _maintain(daily_revenue_updates(lines), warehouse, "daily_revenue", checkpoint, "order_date")
 
+
+def track_daily_revenue_by_country(
+    spark: SparkSession, source: str, customers: DataFrame, warehouse: Warehouse, checkpoint: str,
+    files_per_batch: int | None = None,
+) -> StreamingQuery:
+    """Maintain ``silver.daily_revenue_by_country``: each micro-batch upserts the days and countries it updated.
+
+    A line counts for the country its customer has when it arrives; ``customers`` holds
+    each id once. Lines of unknown customers count under a NULL country.
+    """
+    lines = silver.build_sales_derived(raw_sales_stream(spark, source, files_per_batch))
+    located = lines.join(customers.select("customer_id", "country"), "customer_id", "left")
+    updates = daily_revenue_updates(located, "country")
+    return _maintain(updates, warehouse, "daily_revenue_by_country", checkpoint, "order_date", "country")
+
+
+def _maintain(updates: DataFrame, warehouse: Warehouse, table: str, checkpoint: str, *key: str) -> StreamingQuery:
+    """Upsert every micro-batch of updated rows into a silver table; a repeated batch changes nothing."""
     def publish(batch: DataFrame, batch_id: int) -> None:
-        if warehouse.holds("silver", "daily_revenue"):
-            batch = upsert(warehouse.table("silver", "daily_revenue"), batch, "order_date")
-        warehouse.replace("silver", "daily_revenue", batch)
+        if warehouse.holds("silver", table):
+            batch = upsert(warehouse.table("silver", table), batch, *key)
+        warehouse.replace("silver", table, batch)
 
     return (
         updates.writeStream.outputMode("update")

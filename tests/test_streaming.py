@@ -44,6 +44,21 @@ def test_ingest_dedup_and_daily_revenue_survive_restart(spark):
     assert daily == expected
 
 
+def test_daily_revenue_by_country_survives_restart(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    warehouse = Warehouse(spark, f"{root}/warehouse")
+    customers = spark.createDataFrame([(1, "Peru"), (2, None)], "customer_id int, country string")
+    for drop in (FIRST, SECOND):
+        land(spark, f"{root}/landing", drop)
+        streaming.track_daily_revenue_by_country(
+            spark, f"{root}/landing", customers, warehouse, f"{root}/checkpoint"
+        ).awaitTermination()
+    got = rows(warehouse.table("silver", "daily_revenue_by_country").select("order_date", "country", "lines", "revenue"))
+    assert [(str(d), c, n, float(r)) for d, c, n, r in got] == [
+        ("2024-01-01", None, 1, 4.0), ("2024-01-01", "Peru", 3, 30.0), ("2024-03-01", None, 1, 6.0),
+    ]
+
+
 def test_late_arrivals(spark):
     data = [(i, *r) for i, r in enumerate([
         ("SO1", "A", "1", "20240301", None, None, None, None, None),
