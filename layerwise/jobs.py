@@ -8,6 +8,8 @@ shared folder named by ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from layerwise import schemas as S
@@ -16,7 +18,7 @@ from layerwise.functions import parse_int
 from layerwise.operators import sketches
 from layerwise.operators.cleanse import CleanseResult
 from layerwise.operators.integrity import require_unique
-from layerwise.plans import basket, cleansing, gold, history, identity, models, quality, refresh, reports, silver
+from layerwise.plans import basket, cleansing, erasure, gold, history, identity, models, quality, refresh, reports, silver
 from layerwise.plans.storage import Warehouse
 from layerwise.sources.raw import RawTables, read_raw, with_row_position
 from layerwise.streaming.sales import late_arrivals
@@ -422,6 +424,18 @@ def cleansed_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.cleansed_refresh(_fresh_warehouse(spark, folder))
 
 
+# Customers without any sign of activity since this day lose their personal data.
+ERASE_INACTIVE_SINCE = date(2023, 1, 1)
+
+
+def customer_erasure(spark: SparkSession, folder: str) -> DataFrame:
+    """Erase the personal data of long inactive customers from every stored layer."""
+    warehouse = _fresh_warehouse(spark, folder)
+    cleansing.store(warehouse, "customers", cleansing.cleanse_customers(warehouse.table("bronze", S.CRM_CUSTOMERS)))
+    refresh.require_refreshed(refresh.silver_refresh(warehouse))
+    return erasure.erase_inactive_customers(warehouse, ERASE_INACTIVE_SINCE)[0]
+
+
 def gold_views(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the seven gold views over freshly refreshed silver tables."""
     warehouse = _fresh_warehouse(spark, folder)

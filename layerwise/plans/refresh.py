@@ -72,6 +72,15 @@ def silver_refresh(warehouse: Warehouse, refresh_id: str | None = None) -> DataF
     return warehouse.spark.createDataFrame(results, "table_name string, row_count bigint, status string")
 
 
+def require_refreshed(counts: DataFrame) -> list:
+    """The rows of a silver refresh; raises if a table kept its old contents."""
+    tables = counts.collect()
+    failed = [r.table_name for r in tables if r.status == "failed"]
+    if failed:
+        raise RefreshFailed(f"silver layer failed for {', '.join(failed)}; later steps were not run")
+    return tables
+
+
 def cleansed_refresh(warehouse: Warehouse) -> DataFrame:
     """Replace the silver tables from dirty extracts, whatever they hold, and count what became of their rows.
 
@@ -155,11 +164,8 @@ def warehouse_refresh(
     except LoadFailed as exc:
         raise RefreshFailed(f"bronze layer failed: {exc}") from exc
     objects += [("bronze", r.table_name, r.row_count) for r in bronze_counts.collect()]
-    silver_counts = silver_refresh(warehouse, refresh_id).collect()
+    silver_counts = require_refreshed(silver_refresh(warehouse, refresh_id))
     objects += [("silver", r.table_name, r.row_count) for r in silver_counts]
-    failed = [r.table_name for r in silver_counts if r.status == "failed"]
-    if failed:
-        raise RefreshFailed(f"silver layer failed for {', '.join(failed)}; gold not refreshed")
     objects += [("gold", r.view_name, r.row_count) for r in publish_gold_views(warehouse).collect()]
     return warehouse.spark.createDataFrame(objects, "layer_name string, object_name string, row_count bigint")
 

@@ -4,7 +4,8 @@ A load writes the new contents to a folder of their own (every column evaluated,
 so a failing cast stops the load there), validates the written rows, and then
 publishes them by one appended row in the publication log, after which the catalog
 table points to the new folder. Earlier versions stay as they are: a failure at any
-moment leaves either the old rows or the new ones. No table is ever dropped.
+moment leaves either the old rows or the new ones. No table is ever dropped, and
+old versions go only where personal data must be erased.
 
 The log also names the refresh or batch that published each version, so a stopped
 refresh can resume, in a new session too, and a replayed batch is recognised.
@@ -15,7 +16,7 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -66,6 +67,7 @@ class Warehouse:
 
     spark: SparkSession
     root: str
+    written: set[str] = field(default_factory=set)  # version folders made through this object
 
     def path(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
@@ -108,6 +110,7 @@ class Warehouse:
             version = self._new_version()
             path = f"{self.path(layer, table)}/{version}"
             self.spark.createDataFrame([], schema).write.parquet(path)
+            self.written.add(path)
             self.log([(None, layer, table, version, 0)])
         self.spark.catalog.createTable(self.name(layer, table), path=path, source="parquet", schema=schema)
 
@@ -177,6 +180,7 @@ class Warehouse:
             try:
                 self._check_columns(self.name(layer, table), rows)
                 rows.write.mode("errorifexists").parquet(path)
+                self.written.add(path)
                 written[table] = self.spark.read.parquet(path)
                 if validate and table in validate:
                     validate[table](written[table])
@@ -188,6 +192,20 @@ class Warehouse:
             self._point(layer, table, f"{self.path(layer, table)}/{version}", written[table].schema)
         return {table: count for _, _, table, _, count in published}
 
+    def remove_old_versions(self, layer: str, table: str) -> list[str]:
+        """Delete the table's earlier versions that were written through this object.
+
+        Returns the folders of earlier versions that others wrote, which stay.
+        """
+        current = self._current(layer, table)
+        versions = self._published().filter((F.col("layer_name") == layer) & (F.col("table_name") == table))
+        old = {f"{self.path(layer, table)}/{r.version}" for r in versions.select("version").distinct().collect()} - {current}
+        for path in old & self.written:
+            folder = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(self.spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+            self.written.discard(path)
+        return sorted(path for path in old if self._has_files(path))
+
     # Publication log: one appended row per published version of a table.
     def _log_path(self) -> str:
         return f"{self.root}/_published"
