@@ -4,6 +4,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from layerwise import jobs
+from layerwise.plans import models, reports
 from layerwise.plans.models import is_held_out
 from tests.conftest import data_folder
 
@@ -32,3 +33,29 @@ def test_rfm_segments_and_forecast(spark):
     assert forecast.filter("forecast_revenue < 0").count() == 0
     churn = jobs.customer_churn_model(spark, folder)
     assert churn.filter("churn_probability < 0 OR churn_probability > 1").count() == 0
+
+
+def test_churn_on_held_out_months(spark):
+    folder = data_folder("sf0.01")
+    sales = jobs.sales_derived_columns(spark, folder).filter(F.col("order_date").isNotNull())
+    cutoff = F.date_sub(F.lit(sales.agg(F.max("order_date")).first()[0]), models.CHURN_DAYS)
+    known, later = sales.filter(F.col("order_date") <= cutoff), sales.filter(F.col("order_date") > cutoff)
+
+    stayed = later.select("customer_id").distinct().withColumn("stayed", F.lit(1.0))
+    scored = models.customer_churn_model(known, jobs.dim_customers(spark, folder)).join(stayed, "customer_id", "left")
+    held = scored.select(F.when(F.col("stayed").isNull(), 1.0).otherwise(0.0).alias("label"), "churn_probability")
+    auc = BinaryClassificationEvaluator(rawPredictionCol="churn_probability", labelCol="label").evaluate(held)
+    assert auc >= 0.6
+
+
+def test_forecast_beats_the_past_mean_on_held_out_months(spark):
+    # Needs the larger tables: with few orders a month, single bulk orders decide the revenue.
+    sales = jobs.sales_derived_columns(spark, data_folder("sf0.1"))
+    months = {r.order_month: float(r.revenue) for r in reports.monthly_sales_trend(sales).collect()}
+    start = sorted(months)[-6]
+    forecast = models.revenue_forecast(sales.filter(F.col("order_date") < F.lit(start))).filter("is_forecast")
+    expected = {r.order_month: r.forecast_revenue for r in forecast.collect()}
+    past = [v for m, v in months.items() if m < start]
+    held = {m: v for m, v in months.items() if m >= start}
+    error = sum(abs(v - expected[m]) for m, v in held.items())
+    assert error < sum(abs(v - sum(past) / len(past)) for v in held.values())
