@@ -88,6 +88,7 @@ NOTICES = {
     "proprietary": [
         "All rights reserved. No part of this publication may be reproduced without written permission.",
         "This document is proprietary and confidential. All rights reserved.",
+        "All rights reserved.",
     ],
 }
 

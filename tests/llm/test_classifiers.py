@@ -63,3 +63,21 @@ def test_licence_notices_are_found_and_named(spark):
     got = {r.doc_id: [(n.paragraph, n.family) for n in r.notices] for r in licenses.scan_licences(docs, model).collect()}
     assert got == {1: [(2, "mit")], 2: [(0, "gpl")], 3: [], 4: [(60_000, "cc-by-nc")], 5: [], 6: []}
     assert licenses.fit_licences(docs.limit(0)).families[0] == licenses.UNKNOWN
+
+
+LICENCE_LINES = {
+    "All rights reserved.": "proprietary",
+    "Licensed under CC BY-NC 4.0.": "cc-by-nc",
+    "Licensed under the Apache License, Version 2.0.": "apache",
+    "Released under the MIT License.": "mit",
+    "This work is licensed under the GNU General Public License, version 3.": "gpl",
+}
+
+
+def test_every_licence_line_of_the_documents_is_found(spark):
+    docs = queries.table(spark, data_folder("sf0.01"), "documents").select("doc_id", "text")
+    texts = {r.doc_id: (r.text or "").split("\n") for r in docs.collect()}
+    wanted = {(i, n, LICENCE_LINES[line]) for i, lines in texts.items() for n, line in enumerate(lines) if line in LICENCE_LINES}
+    assert {family for _, _, family in wanted} == set(LICENCE_LINES.values())
+    found = licenses.scan_licences(docs, licenses.fit_licences(docs)).collect()
+    assert {(r.doc_id, n.paragraph, n.family) for r in found for n in r.notices} == wanted
