@@ -1,10 +1,12 @@
 """Find licence notices in documents and name their licence family.
 
-Every line of a text is a paragraph. A logistic regression over the word pairs and
-triples that occur in known notices gives each paragraph a probability per licence
-family and for "unknown"; a temperature fitted on held-out examples calibrates
-them. A prediction stands only if the paragraph also holds most of the word n-grams
-of one of the family's notices.
+A notice stands on one line or is wrapped over several, with or without comment
+marks, but never runs past a line without words. A logistic regression over the word
+pairs and triples that occur in known notices gives a stretch of lines a probability
+per licence family and for "unknown"; a temperature fitted on held-out examples
+calibrates them. A prediction stands only if the stretch also holds most of the word
+n-grams of one of the family's notices. Of stretches that overlap, those are reported
+that together match their notices best.
 
 The model learns from the notices below with words left out, changed and added;
 from sentences that merely speak of licences; and from a bounded sample of ordinary
@@ -16,7 +18,8 @@ empty texts have no paragraph with a notice. Repeated rows give repeated results
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,6 +34,10 @@ MAX_SAMPLE_PARAGRAPHS = 4_000
 MAX_SAMPLE_DOCUMENTS = 500
 LEAST_PROBABILITY = 0.5
 LEAST_OVERLAP = 0.6
+# Words that may lie between the first and the last line of a wrapped notice.
+REACH = 48
+# What another line must add to the overlap to count as part of a notice.
+LINE_GAIN = 0.01
 UNKNOWN = "unknown"
 
 # Common short notices of each licence family.
@@ -38,6 +45,7 @@ NOTICES = {
     "agpl": [
         "This program is free software under the GNU Affero General Public License, version 3.",
         "This work is licensed under the GNU Affero General Public License.",
+        "This program is free software: you can redistribute it under the terms of the GNU Affero General Public License.",
         "Licensed under the AGPL.",
     ],
     "apache": [
@@ -74,6 +82,7 @@ NOTICES = {
     "lgpl": [
         "This library is licensed under the GNU Lesser General Public License, version 2.1.",
         "This work is licensed under the GNU Lesser General Public License.",
+        "This library is free software: you can redistribute it under the terms of the GNU Lesser General Public License.",
         "Released under the LGPL.",
     ],
     "mit": [
@@ -105,22 +114,41 @@ OTHER = [
 ]
 
 
-def ngrams(slab: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Paragraph number (lines of the slab) and hash of every word pair and triple."""
-    hashes, at = word_hashes(slab.lower().translate(_DIGITS), punctuation=False)
-    breaks = np.flatnonzero(np.frombuffer(slab, np.uint8) == 10)
-    line = np.searchsorted(breaks, at)
+def ngrams(hashes: np.ndarray, line: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First word, last word and hash of every word pair and triple not parted by a line without words."""
     turned = mix(hashes)
     pair = mix(hashes[:-1] + np.uint64(3) * turned[1:])
-    same = line[1:] == line[:-1]
-    triple = mix(pair[:-1] + np.uint64(5) * turned[2:]) if len(hashes) > 2 else np.zeros(0, np.uint64)
-    both = same[1:] & same[:-1]
-    return np.concatenate((line[1:][same], line[2:][both])), np.concatenate((pair[same], triple[both]))
+    triple = mix(pair[:-1] + np.uint64(5) * turned[2:])
+    near = line[1:] - line[:-1] < 2
+    two, three = np.flatnonzero(near), np.flatnonzero(near[1:] & near[:-1])
+    return np.concatenate((two, three)), np.concatenate((two + 1, three + 2)), np.concatenate((pair[two], triple[three]))
+
+
+def line_ngrams(text: str) -> np.ndarray:
+    """The distinct n-gram hashes of one line."""
+    hashes, at = word_hashes(text.encode().lower().translate(_DIGITS), punctuation=False)
+    return np.unique(ngrams(hashes, np.zeros(len(at), np.int64))[2])
 
 
 _DIGITS = bytes.maketrans(b"123456789", b"000000000")
 
 
+@dataclass
+class Hits:
+    """Known n-grams of some texts, in order of their first word.
+
+    Lines are numbered through all texts, with one number left out between two texts.
+    Places are word numbers that leap by more than ``REACH`` at a line without words.
+    """
+
+    rows: list[int]  # number of each text
+    starts: list[int]  # its first line
+    line: np.ndarray
+    last_line: np.ndarray
+    place: np.ndarray
+    feature: np.ndarray
+
+
 @dataclass
 class LicenceModel:
     """Known n-grams, a weight per n-gram and family, and the n-grams of each notice."""
@@ -134,42 +162,104 @@ class LicenceModel:
     notice_family: np.ndarray
     temperature: float = 1.0
 
-    def find(self, slab: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """Distinct (paragraph, known n-gram) pairs of a slab."""
-        line, grams = ngrams(slab)
-        hit = self.maybe[(grams & np.uint64(0xFFFF)).astype(np.int64)]
-        line, grams = line[hit], grams[hit]
-        at = np.minimum(np.searchsorted(self.known, grams), len(self.known) - 1)
-        real = self.known[at] == grams
-        pairs = np.unique(line[real] * len(self.known) + at[real])
-        return pairs // len(self.known), pairs % len(self.known)
+    def find(self, texts: Iterable[bytes | None]) -> Iterator[Hits]:
+        """The known n-grams of all texts, some whole texts at a time."""
+        rows: list[int] = []
+        for numbers, offsets, slab in slabs(texts):
+            if not rows or rows[-1] != numbers[0]:
+                if rows:
+                    yield self._hits(rows, starts, found)
+                rows, starts, found, top = [], [], [], 0
+                # The last two words of a slab, whose n-grams go on in the next one.
+                tail = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+            hashes, at = word_hashes(slab.lower().translate(_DIGITS), punctuation=False)
+            breaks = np.flatnonzero(np.frombuffer(slab, np.uint8) == 10)
+            begins = np.searchsorted(breaks, offsets) + np.arange(len(offsets)) + top
+            line = np.searchsorted(breaks, at) + np.searchsorted(offsets, at, "right") - 1 + top
+            top += len(breaks) + len(offsets) - 2
+            fresh = int(bool(rows))
+            rows += numbers[fresh:].tolist()
+            starts += begins[fresh:].tolist()
+            hashes, line = np.concatenate((tail[0], hashes)), np.concatenate((tail[1], line))
+            if not len(line):
+                continue
+            leaps = np.cumsum(np.diff(line, prepend=line[0]) > 1) * (REACH + 1)
+            place = np.arange(len(line)) + leaps + (tail[2][0] if len(tail[2]) else 0)
+            tail = hashes[-2:], line[-2:], place[-2:]
+            first, last, grams = ngrams(hashes, line)
+            hit = self.maybe[(grams & np.uint64(0xFFFF)).astype(np.int64)]
+            first, last, grams = first[hit], last[hit], grams[hit]
+            feature = np.minimum(np.searchsorted(self.known, grams), len(self.known) - 1)
+            real = self.known[feature] == grams
+            found.append(np.stack((line[first[real]], line[last[real]], place[first[real]], feature[real])))
+        if rows:
+            yield self._hits(rows, starts, found)
+
+    @staticmethod
+    def _hits(rows: list[int], starts: list[int], found: list[np.ndarray]) -> Hits:
+        hits = np.concatenate([np.zeros((4, 0), np.int64), *found], axis=1)
+        return Hits(rows, starts, *hits[:, np.argsort(hits[2], kind="stable")])
 
     def presence(self, paragraphs: list[str]) -> np.ndarray:
         """Which known n-grams each paragraph holds."""
         x = np.zeros((len(paragraphs), len(self.known)), np.float32)
-        for rows, _, slab in slabs(p.replace("\n", " ").encode() for p in paragraphs):
-            line, feature = self.find(slab)
-            x[rows[line], feature] = 1
+        for hits in self.find(p.encode() for p in paragraphs):
+            text = np.searchsorted(hits.starts, hits.line, "right") - 1
+            x[np.array(hits.rows)[text], hits.feature] = 1
         return x
 
-    def judge(self, slab: bytes) -> list[tuple[int, str, float, float]]:
-        """Paragraph number, family, probability and overlap of every confirmed notice."""
-        line, feature = self.find(slab)
-        if not len(line):
+    def judge(self, hits: Hits) -> list[tuple[int, str, float, float]]:
+        """First line, family, probability and overlap of every confirmed notice."""
+        if not len(hits.line):
             return []
-        lines, row = np.unique(line, return_inverse=True)
-        logits = np.tile(self.bias, (len(lines), 1))
-        np.add.at(logits, row, self.weights[feature])
-        chance = softmax(logits / self.temperature)
-        likely = np.flatnonzero((chance.argmax(1) > 0) & (chance.max(1) >= LEAST_PROBABILITY))
-        out = []
-        for i in likely.tolist():
-            family = int(chance[i].argmax())
-            theirs = self.notices[self.notice_family == family]
-            overlap = float((theirs[:, feature[row == i]].sum(1) / theirs.sum(1)).max())
-            if overlap >= LEAST_OVERLAP:
-                out.append((int(lines[i]), self.families[family], float(chance[i, family]), overlap))
-        return out
+        lines, begin = np.unique(hits.line, return_index=True)
+        end = np.append(begin[1:], len(hits.line))
+        # A notice that starts on a line ends on it or on one that begins within reach of it.
+        reach = np.searchsorted(hits.place, hits.place[end - 1] + REACH, "right")
+        reach = end[np.searchsorted(begin, reach - 1, "right") - 1]
+        total = np.zeros((len(hits.line) + 1, len(self.notices)), np.int32)
+        np.cumsum(self.notices.T[hits.feature], axis=0, out=total[1:])
+        enough = LEAST_OVERLAP * self.notices.sum(1)
+        maybe = np.flatnonzero((total[reach] - total[begin] >= enough).any(1))
+        stretches = []
+        for i in maybe.tolist():
+            last_line, feature = hits.last_line[begin[i] : reach[i]], hits.feature[begin[i] : reach[i]]
+            for last in np.unique(last_line).tolist():
+                found = self._name(np.unique(feature[last_line <= last]))
+                if found:
+                    stretches.append((int(lines[i]), last, *found))
+                    if found[2] == 1:
+                        break
+        return best_apart(stretches)
+
+    def _name(self, feature: np.ndarray) -> tuple[str, float, float] | None:
+        """Family, probability and overlap of the notice with these n-grams, if it is one."""
+        overlap = self.notices[:, feature].sum(1) / self.notices.sum(1)
+        if overlap.max() < LEAST_OVERLAP:
+            return None
+        chance = softmax((self.bias + self.weights[feature].sum(0))[None] / self.temperature)[0]
+        family = int(chance.argmax())
+        close = float(overlap[self.notice_family == family].max(initial=0))
+        if family == 0 or chance[family] < LEAST_PROBABILITY or close < LEAST_OVERLAP:
+            return None
+        return self.families[family], float(chance[family]), close
+
+
+def best_apart(stretches: list[tuple[int, int, str, float, float]]) -> list[tuple[int, str, float, float]]:
+    """Of stretches from a first to a last line, those without a common line whose overlaps add up to most."""
+    ends, best = [-1], [(0.0, None, None)]
+    for stretch in sorted(stretches, key=lambda s: s[1]):
+        first, last, *_, overlap = stretch
+        before = best[bisect_left(ends, first) - 1]
+        gain = before[0] + overlap - LINE_GAIN * (last - first)
+        if gain > best[-1][0]:
+            ends.append(last)
+            best.append((gain, before, stretch))
+    out, at = [], best[-1]
+    while at[2]:
+        out.append((at[2][0], *at[2][2:]))
+        at = at[1]
+    return out[::-1]
 
 
 def softmax(x: np.ndarray) -> np.ndarray:
@@ -189,15 +279,15 @@ def train_licences(ordinary: list[str], seed: int = 3) -> LicenceModel:
     rng = np.random.default_rng(seed)
     families = [UNKNOWN, *sorted(NOTICES)]
     notices = [(i, t) for i, f in enumerate(families) for t in NOTICES.get(f, [])]
-    each = [np.unique(ngrams(t.encode() + b"\n")[1]) for _, t in notices]
-    known = np.unique(np.concatenate([*each, *(ngrams(t.encode() + b"\n")[1] for t in OTHER)]))
+    each = [line_ngrams(t) for _, t in notices]
+    known = np.unique(np.concatenate([*each, *map(line_ngrams, OTHER)]))
     maybe = np.zeros(1 << 16, bool)
     maybe[(known & np.uint64(0xFFFF)).astype(np.int64)] = True
     shape = (len(known), len(families))
     model = LicenceModel(families, known, maybe, np.zeros(shape), np.zeros(shape[1]), np.array([np.isin(known, e) for e in each]), np.array([i for i, _ in notices]))
-    # Ordinary paragraphs may hold notices themselves; those would teach the wrong class.
+    # Ordinary paragraphs may hold notices or parts of wrapped ones; those would teach the wrong class.
     x = model.presence(ordinary)
-    ordinary_x = x[(x @ model.notices.T.astype(np.float32) / model.notices.sum(1)).max(1, initial=0) < LEAST_OVERLAP]
+    ordinary_x = x[(x @ model.notices.T.astype(np.float32) / model.notices.sum(1)).max(1, initial=0) < LEAST_OVERLAP / 2]
     words = np.array([w for t in [*ordinary[:500], *OTHER] for w in t.split()[:50]])
     samples = [(i, _vary(t, words, rng)) for i, t in [*notices, *((0, t) for t in OTHER)] for _ in range(60)]
     x = np.concatenate((model.presence([t for _, t in samples]), ordinary_x))
@@ -230,23 +320,17 @@ def fit_licences(docs: DataFrame) -> LicenceModel:
 def scan_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
     """One row per document: ``doc_id`` and its ``notices`` in order of their paragraph.
 
-    Each notice has its ``paragraph`` (line number from 0), ``family``,
+    Each notice has its ``paragraph`` (number of its first line, from 0), ``family``,
     ``probability`` and ``overlap`` with the closest notice of the family.
     """
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found: list[list[dict]] = [[] for _ in range(batch.num_rows)]
-            passed = [0] * batch.num_rows
-            for rows, starts, slab in slabs(batch.column("text").to_pylist()):
-                breaks = np.flatnonzero(np.frombuffer(slab, np.uint8) == 10)
-                first = np.searchsorted(breaks, starts)
-                for line, family, probability, overlap in model.judge(slab):
-                    part = int(np.searchsorted(first, line, side="right")) - 1
-                    row = int(rows[part])
-                    found[row].append({"paragraph": passed[row] + line - int(first[part]), "family": family, "probability": probability, "overlap": overlap})
-                for row, lines in zip(rows.tolist(), np.diff(np.append(first, len(breaks))).tolist()):
-                    passed[row] += lines - 1
+            for hits in model.find(batch.column("text").to_pylist()):
+                for line, family, probability, overlap in model.judge(hits):
+                    text = bisect_right(hits.starts, line) - 1
+                    found[hits.rows[text]].append({"paragraph": line - hits.starts[text], "family": family, "probability": probability, "overlap": overlap})
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, _NOTICES)], ["doc_id", "notices"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from layerwise.llm import language, licenses, quality, queries
+from layerwise.llm.words import SLAB_BYTES
 from tests.conftest import data_folder
 
 # Made-up texts: missing, blank, without a letter, and far longer than one slab.
@@ -81,3 +82,32 @@ def test_every_licence_line_of_the_documents_is_found(spark):
     assert {family for _, _, family in wanted} == set(LICENCE_LINES.values())
     found = licenses.scan_licences(docs, licenses.fit_licences(docs)).collect()
     assert {(r.doc_id, n.paragraph, n.family) for r in found for n in r.notices} == wanted
+
+
+WRAPPED = {
+    "gpl": """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or""",
+    "agpl": """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU Affero General Public License as published
+by the Free Software Foundation, either version 3 of the License, or""",
+    "lgpl": """ * This library is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU Lesser General Public
+ * License as published by the Free Software Foundation; either""",
+    "mpl": """// This Source Code Form is subject to the terms of the Mozilla Public
+// License, v. 2.0. If a copy of the MPL was not distributed with this""",
+}
+
+
+def test_notices_wrapped_over_lines_are_found_once(spark):
+    model = licenses.train_licences(["An ordinary paragraph about the weather and the general public.", ""])
+    texts = [(f"The first line\nof the text.\n{notice}\nThe end.", [(2, family)]) for family, notice in WRAPPED.items()]
+    # The slab of a long text ends within the notice.
+    lines = SLAB_BYTES // 6 - 15
+    texts.append(("Intro\n" * lines + WRAPPED["gpl"] + "\nThe end." * 9, [(lines, "gpl")]))
+    texts.append(("Released under the MIT License.\nAll rights reserved.\nLicensed\nunder CC\nBY-NC 4.0.", [(0, "mit"), (1, "proprietary"), (2, "cc-by-nc")]))
+    # Neither a line without words nor the end of a text is part of a notice.
+    texts += [("Licensed under\n *\nthe MIT License", []), ("Licensed under", []), ("the MIT License", [])]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(texts)], "doc_id long, text string").coalesce(1)
+    got = {r.doc_id: [(n.paragraph, n.family) for n in r.notices] for r in licenses.scan_licences(docs, model).collect()}
+    assert got == {i: wanted for i, (_, wanted) in enumerate(texts)}
