@@ -163,18 +163,37 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
     return routed.groupBy("segment", top).applyInPandas(link, "src long, dst long")
 
 
+def _components(prints: DataFrame, first: str, max_bits: int) -> DataFrame:
+    """Each ``vertex`` (fingerprint) with the ``label`` of its component and the least ``first`` of its rows."""
+    nodes = write_once(prints.groupBy("fingerprint").agg(F.min(first).alias("first")), "fingerprints")
+    labels = connected_components(near_links(nodes, max_bits), nodes.select(F.col("fingerprint").alias("vertex")))
+    return labels.join(nodes.withColumnRenamed("fingerprint", "vertex"), "vertex")
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """``doc_id``, ``fingerprint`` (long) and ``component_id``, the least ``doc_id`` of the document's component."""
     prints = write_once(docs.select("doc_id", simhash(F.col("text"), shingle_words).alias("fingerprint")), "fingerprints")
-    nodes = write_once(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "fingerprints")
-    labels = connected_components(near_links(nodes, max_bits), nodes.select(F.col("fingerprint").alias("vertex")))
-    named = labels.join(nodes.withColumnRenamed("fingerprint", "vertex"), "vertex")
-    least = named.groupBy("label").agg(F.min("first_id").alias("component_id"))
+    named = _components(prints, "doc_id", max_bits)
+    least = named.groupBy("label").agg(F.min("first").alias("component_id"))
     named = named.join(least, "label").select(F.col("vertex").alias("fingerprint"), "component_id")
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
+def _row_key(doc_id: Column, text: Column) -> Column:
+    """A string that only rows with the same ``doc_id`` and text share, NULLs told apart from empty values."""
+    named = F.coalesce(F.concat(F.lit("="), doc_id.cast("string")), F.lit(""))
+    return F.concat(named, F.lit(" "), F.coalesce(F.sha2(text.cast("binary"), 256), F.lit("")))
+
+
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """Keep the document with the least ``doc_id`` of each component, once."""
-    kept = near_duplicates(docs, shingle_words, max_bits).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Keep one row of each component: the one with the least ``doc_id``.
+
+    A row without a ``doc_id`` stays only if its whole component has none. Rows
+    that share a ``doc_id`` but not their text are different documents.
+    """
+    key = _row_key(F.col("doc_id"), F.col("text"))
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", key.alias("key"))
+    prints = docs.select(place.alias("place"), simhash(F.col("text"), shingle_words).alias("fingerprint"))
+    kept = _components(prints, "place", max_bits).groupBy("label").agg(F.min("first").alias("first")).select("first.key")
+    keyed = docs.select(F.struct("*").alias("doc"), key.alias("key"))
+    return keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("doc.*")

@@ -76,6 +76,15 @@ def test_groups_over_a_table_with_odd_rows(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(members.values()))
 
 
+def test_one_row_of_each_component_stays_whatever_its_id(spark):
+    # Made-up rows: missing ids, and ids that different texts share.
+    one, two, three, four = ("".join(f"{name}{i} " for i in range(50)) for name in "abcd")
+    rows = [(None, one), (None, one), (None, two), (4, two), (4, three), (4, four), (4, four), (5, four), (None, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r.doc_id, r.text or "") for r in simhash.drop_near_duplicates(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(None, one), (4, two), (4, three), (4, four), (None, "")], key=str)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert simhash.near_duplicates(docs).count() == 0
