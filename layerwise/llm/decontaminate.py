@@ -78,9 +78,13 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, *keep: str) -> DataFram
         .groupBy("passage")
         .agg(F.collect_set("item_id").alias("items"), F.collect_set("hash").alias("real"))
     )
-    # A hash that two different windows share is rare; its hits are dropped here.
+    # A hash that two different windows share is rare; its hits are dropped here, and
+    # a document without other hits is clean.
+    hit = hit.join(checked, "passage", "left").withColumns({
+        name: F.coalesce(name, F.array().cast(checked.schema[name].dataType)) for name in ("items", "real")
+    })
     real = F.when(F.size("real") < F.size("phrases"), F.filter("hits", lambda h: F.array_contains("real", h["hash"]))).otherwise(F.col("hits"))
-    hit = hit.join(checked, "passage").select("doc", "n_words", _merge_spans(real).alias("spans"), "items")
+    hit = hit.select("doc", "n_words", _merge_spans(real).alias("spans"), "items")
     clean = found.filter(F.size("phrases") == 0).select("doc", "n_words", *(
         F.array().cast(hit.schema[name].dataType).alias(name) for name in ("spans", "items")
     ))

@@ -1,6 +1,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from layerwise.llm import decontaminate
 
@@ -56,3 +57,18 @@ def test_empty_tables(spark):
     docs, items = tables(spark)
     assert decontaminate.find_passages(docs.limit(0), items, "doc_id").count() == 0
     assert not any(r.contaminated for r in decontaminate.find_passages(docs, items.limit(0), "doc_id").collect())
+
+
+def test_document_whose_only_hit_shares_just_the_hash_is_clean(spark, monkeypatch):
+    windows = decontaminate.benchmark_windows
+
+    def colliding(benchmark):
+        """Windows with the hashes of the benchmark but other words."""
+        return windows(benchmark).withColumn("window", F.lit("other words"))
+
+    monkeypatch.setattr(decontaminate, "benchmark_windows", colliding)
+    docs = spark.createDataFrame([(1, "a short item here"), (2, "nothing")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "short item")], "item_id long, text string")
+    found = decontaminate.find_passages(docs, benchmark, "doc_id").select("doc.doc_id", "n_words", "n_hit", "items", "contaminated")
+    assert sorted(tuple(r) for r in found.collect()) == [(1, 4, 0, [], False), (2, 1, 0, [], False)]
+    assert decontaminate.drop_contaminated(docs, benchmark).count() == 2
