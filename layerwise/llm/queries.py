@@ -8,11 +8,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from layerwise.config import run_folder
-from layerwise.llm import decontaminate, language, licenses, mixing, quality, simhash, token_files, topk, url_rules
+from layerwise.llm import (
+    clusters, decontaminate, fill_in_middle, language, licenses, mixing, pieces, quality, simhash, token_files, topk, url_rules,
+)
 
 SOURCE_WEIGHTS = (5, 2, 1)
 END_OF_TEXT = 2
@@ -106,3 +108,36 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     profiles = language.fit_profiles(docs.filter(fold(5) != 0))
     found = docs.select("doc_id", (fold(5) == 0).alias("held_out"), language.predict_language(F.col("text"), profiles).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def middle_last_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The form and cuts of every document's fill-in-the-middle text, with digests of it and of the text restored from it."""
+    made = fill_in_middle.fill_in_middle(table(spark, folder, "documents"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return made.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", digest(F.col("output")).alias("output_sha256"),
+        digest(fill_in_middle.restored(F.col("output"), F.col("form"))).alias("restored_sha256"),
+    )
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every embedding, its squared distance, and how tight the clusters are."""
+    assigned, found = clusters.cluster_vectors(table(spark, folder, "embeddings"))
+    centroid = F.array_join(F.transform("centroid", lambda x: x.cast("string")), ",")
+    total = F.sum("inertia").over(Window.partitionBy(F.lit(0)))  # one row per centroid
+    about = found.select(
+        "cluster", F.col("inertia").alias("cluster_inertia"), total.alias("inertia"),
+        F.sha2(centroid.cast("binary"), 256).alias("centroid_sha256"),
+    )
+    return assigned.join(F.broadcast(about), "cluster").select("vec_id", "cluster", "distance", *about.columns[1:])
+
+
+def piece_digest(spark: SparkSession, folder: str) -> DataFrame:
+    """Length and digest of every document's SentencePiece ids, and of the text decoded from them."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = table(spark, folder, "documents").select("doc_id", pieces.encode_pieces(F.col("text"), model, END_OF_TEXT).alias("ids"))
+    written = F.array_join(F.transform("ids", lambda i: i.cast("string")), " ")
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(written.cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(pieces.decode_pieces(F.col("ids"), model).cast("binary"), 256).alias("decoded_sha256"),
+    )
