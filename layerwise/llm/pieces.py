@@ -31,9 +31,9 @@ SPACE = "▁"  # how the vocabulary writes a space
 # A word with the spaces before it, spaces before a line end, or a line end.
 _WORD = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 # What a worker remembers at most: words of usual length, and pairs of tokens.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 250_000
 LONGEST_KNOWN = 64
-KNOWN_PAIRS = 1_000_000
+KNOWN_PAIRS = 250_000
 NEVER = float("inf")  # the rank of a join that no entry allows
 
 
@@ -166,6 +166,7 @@ def decode_pieces(ids: Column, model_file: str) -> Column:
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
         library = _encoder(model).library
-        return pa.array([library.decode(row) for row in lists.to_pylist()], pa.string())
+        # One row at a time, since a list of Python integers takes ten times the room of its ids.
+        return pa.array([library.decode(row.values.to_numpy().tolist()) for row in lists], pa.string())
 
     return decode(ids)
