@@ -30,10 +30,13 @@ from sentencepiece import SentencePieceProcessor
 SPACE = "▁"  # how the vocabulary writes a space
 # A word with the spaces before it, spaces before a line end, or a line end.
 _WORD = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
+# Inside the encoder a single character is its code point, and longer entries follow on.
+_FIRST_ENTRY = 0x110000
+_CODE_BITS = 21
 # What a worker remembers at most: words of usual length, and pairs of tokens.
-KNOWN_WORDS = 250_000
+KNOWN_WORDS = 500_000
 LONGEST_KNOWN = 64
-KNOWN_PAIRS = 250_000
+KNOWN_PAIRS = 1_000_000
 NEVER = float("inf")  # the rank of a join that no entry allows
 
 
@@ -50,16 +53,31 @@ class PieceEncoder:
             raise ValueError("the model changes texts before it encodes them, which this encoder does not do")
         if any("\n" in piece or SPACE in piece.lstrip(SPACE) for piece in self.ids) or any(map(self.library.is_unused, entries)):
             raise ValueError("the model has entries that are unused or reach over the end of a word")
-        self.bytes = [self.library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.rank = {piece: -self.library.get_score(i) for piece, i in self.ids.items() if len(piece) > 1}
+        self.entries = list(self.rank)
+        self.packed = {_FIRST_ENTRY + n: self._pack([self.ids[piece]]) for n, piece in enumerate(self.entries)}
         self.automaton = ahocorasick.Automaton()
-        for piece in self.rank:
-            self.automaton.add_word(piece, (len(piece), piece))
+        for n, piece in enumerate(self.entries):
+            self.automaton.add_word(piece, (len(piece), _FIRST_ENTRY + n))
         self.automaton.make_automaton()
         self.joins = functools.cache(self._joins)
-        self.neighbours = functools.lru_cache(KNOWN_PAIRS)(self._neighbours)
+        self.pairs: dict[int, bool] = {}
         self.known: dict[str, bytes] = {}
 
+    @staticmethod
+    def _pack(ids: list[int]) -> bytes:
+        return array("i", ids).tobytes()
+
+    def _character(self, code: int) -> bytes:
+        """The id of a single character, or of its bytes if the vocabulary lacks it."""
+        character = chr(code)
+        known = self.ids.get(character)
+        found = [self.library.piece_to_id(f"<0x{b:02X}>") for b in character.encode()] if known is None else [known]
+        return self.packed.setdefault(code, self._pack(found))
+
+    def _token(self, code: int) -> str:
+        return chr(code) if code < _FIRST_ENTRY else self.entries[code - _FIRST_ENTRY]
+
     def _joins(self, token: str) -> list[tuple[float, str, str]] | None:
         """Each join that forms a token: its rank, and the token's first and last part after it.
 
@@ -100,26 +118,28 @@ class PieceEncoder:
                 start = beside[j][1]
                 j += 1
 
-    def tokens(self, word: str) -> list[str]:
-        """The tokens of a word, from the table of each prefix's last token."""
-        last = list(word)  # a prefix ends with its last character unless a longer entry fits
-        settled = -1
-        for end, (size, piece) in self.automaton.iter(word):
-            before = end - size
-            if end != settled and (before < 0 or self.neighbours(last[before], piece)):
-                last[end], settled = piece, end
-        found, at = [], len(word)
-        while at:
-            found.append(last[at - 1])
-            at -= len(found[-1])
-        return found[::-1]
-
     def _word_ids(self, word: str) -> bytes:
-        ids: list[int] = []
-        for token in self.tokens(word):
-            known = self.ids.get(token)
-            ids += [self.bytes[b] for b in token.encode()] if known is None else [known]
-        return array("i", ids).tobytes()
+        """The packed ids of a word, from the table of each prefix's last token."""
+        last = list(map(ord, word))  # a prefix ends with its last character unless a longer entry fits
+        sizes = [1] * len(word)
+        pairs, settled = self.pairs, -1
+        for end, (size, code) in self.automaton.iter(word):
+            before = end - size
+            if end == settled:
+                continue
+            if before >= 0:
+                pair = last[before] << _CODE_BITS | code
+                fits = pairs.get(pair)
+                if fits is None:
+                    fits = pairs[pair] = self._neighbours(self._token(last[before]), self._token(code))
+                if not fits:
+                    continue
+            last[end], sizes[end], settled = code, size, end
+        found, at = [], len(word) - 1
+        while at >= 0:
+            found.append(self.packed.get(last[at]) or self._character(last[at]))
+            at -= sizes[at]
+        return b"".join(reversed(found))
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as packed 32-bit integers."""
@@ -134,6 +154,8 @@ class PieceEncoder:
                 del self.known[word]
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
+        if len(self.pairs) > KNOWN_PAIRS:
+            self.pairs.clear()
         return ids
 
 
