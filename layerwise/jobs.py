@@ -386,17 +386,20 @@ def customer_monthly_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     return reports.customer_monthly_snapshot(_sales_derived(spark, folder))
 
 
+def _store_customer_history(warehouse: Warehouse, folder: str) -> DataFrame:
+    """Store the customer versions of the dated extracts in the warehouse, where erasure finds them."""
+    extracts = (_raw(warehouse.spark, folder, table) for table in (S.CRM_CUSTOMER_LOADS, S.ERP_LOCATION_LOADS))
+    return history.apply_extracts(warehouse, *extracts)
+
+
 def customer_change_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Versions of every customer over the dated extracts, each with its validity period."""
-    return history.customer_versions(
-        _raw(spark, folder, S.CRM_CUSTOMER_LOADS), _raw(spark, folder, S.ERP_LOCATION_LOADS)
-    )
+    """Store the versions of every customer over the dated extracts, each with its validity period."""
+    return _store_customer_history(Warehouse(spark, run_folder(spark, "warehouse")), folder)
 
 
 def fact_sales_customer_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each sales line with the customer version valid on its order date."""
-    versions = write_once(customer_change_history(spark, folder), "customer-versions")
-    return history.sales_with_customer_version(_sales_derived(spark, folder), versions)
+    return history.sales_with_customer_version(_sales_derived(spark, folder), customer_change_history(spark, folder))
 
 
 def _fresh_warehouse(spark: SparkSession, folder: str) -> Warehouse:
@@ -433,6 +436,7 @@ def customer_erasure(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = _fresh_warehouse(spark, folder)
     cleansing.store(warehouse, "customers", cleansing.cleanse_customers(warehouse.table("bronze", S.CRM_CUSTOMERS)))
     refresh.require_refreshed(refresh.silver_refresh(warehouse))
+    _store_customer_history(warehouse, folder)
     return erasure.erase_inactive_customers(warehouse, ERASE_INACTIVE_SINCE)[0]
 
 

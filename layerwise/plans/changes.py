@@ -107,19 +107,19 @@ def read_appended(warehouse: Warehouse, table: str) -> DataFrame:
 def history_merge(history: DataFrame | None, snapshot: DataFrame, key: str, load_date: str) -> DataFrame:
     """Versioned history: close versions whose attributes changed or whose key vanished.
 
-    ``history`` has the snapshot's columns plus ``valid_from``, ``valid_to`` and
-    ``is_current``. A key new to the snapshot, or with changed attributes, gets
+    ``history`` has the snapshot's columns plus ``valid_from`` and ``valid_to``, which is
+    NULL while a version is current. A key new to the snapshot, or with changed attributes, gets
     a version valid from ``load_date``; the version it replaces, or that of a key
     missing from the snapshot, is closed at ``load_date``. Unchanged keys keep
     their open version. Only current versions take part in the join.
     """
     attributes = [c for c in snapshot.columns if c != key]
     day = F.lit(load_date).cast("date")
-    opened = snapshot.select("*", day.alias("valid_from"), F.lit(None).cast("date").alias("valid_to"), F.lit(True).alias("is_current"))
+    opened = snapshot.select("*", day.alias("valid_from"), F.lit(None).cast("date").alias("valid_to"))
     if history is None:
         return opened
-    closed_before = history.filter(~F.col("is_current"))
-    current = history.filter(F.col("is_current")).select(F.struct(*history.columns).alias("old"))
+    closed_before = history.filter(F.col("valid_to").isNotNull())
+    current = history.filter(F.col("valid_to").isNull()).select(F.struct(*history.columns).alias("old"))
     both = current.join(snapshot.select(F.struct(*snapshot.columns).alias("new")), F.col(f"old.{key}") == F.col(f"new.{key}"), "full_outer")
     same = F.lit(True)
     for c in attributes:
@@ -128,7 +128,7 @@ def history_merge(history: DataFrame | None, snapshot: DataFrame, key: str, load
     unchanged = had & has & same
     version = lambda side, start, end: F.struct(
         *(F.col(f"{side}.{c}").alias(c) for c in snapshot.columns),
-        start.alias("valid_from"), end.cast("date").alias("valid_to"), end.isNull().alias("is_current"),
+        start.alias("valid_from"), end.cast("date").alias("valid_to"),
     )
     kept = F.when(had, version("old", F.col("old.valid_from"), F.when(~unchanged, day)))
     added = F.when(has & ~unchanged, version("new", day, F.lit(None)))

@@ -6,56 +6,61 @@ the first later extract that shows others or no longer lists the customer.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from layerwise.functions import parse_date, parse_int, standardize_gender, standardize_marital_status, trim_spaces
-from layerwise.operators.cleanse import best_row
+from layerwise.functions import parse_date
 from layerwise.operators.versions import valid_on
+from layerwise.plans import cleansing, silver
+from layerwise.plans.changes import history_merge
+from layerwise.plans.storage import Warehouse
 
+HISTORY = "customer_history"
 VERSIONED = ("customer_key", "first_name", "last_name", "gender", "marital_status", "country")
 
 
 def customer_states(customers: DataFrame, locations: DataFrame) -> DataFrame:
-    """One typed row per extract and customer.
+    """One typed row per customer of a single extract.
 
-    An id that does not parse names no customer. Of rows sent twice within an extract,
-    the latest created one counts, then the greatest by its text; of several countries
-    the greatest. Locations match on the exact id text.
+    Rows that the cleansing step sets aside don't count. Locations match on the exact id
+    text; of several countries the greatest counts.
     """
-    columns = [c for c in customers.columns if c not in ("load_dt", "cst_id")]
-    sent = customers.select("*", parse_int("cst_id").alias("customer_id")).filter(F.col("customer_id").isNotNull())
-    chosen = best_row(sent, ["load_dt", "customer_id"], [parse_date("cst_create_date"), F.col("cst_id"), *map(F.col, columns)],
-                      ["cst_id", *columns])
-    country = locations.groupBy("load_dt", F.col("cid").alias("cst_id")).agg(F.max("cntry").alias("country"))
-    return chosen.join(country, ["load_dt", "cst_id"], "left").select(
-        parse_date("load_dt").alias("load_date"),
-        "customer_id",
-        trim_spaces("cst_key").alias("customer_key"),
-        trim_spaces("cst_firstname").alias("first_name"),
-        trim_spaces("cst_lastname").alias("last_name"),
-        standardize_gender("cst_gndr").alias("gender"),
-        standardize_marital_status("cst_marital_status").alias("marital_status"),
-        "country",
-    ).filter(F.col("load_date").isNotNull())
-
-
-def customer_versions(customers: DataFrame, locations: DataFrame) -> DataFrame:
-    """The versions of each customer with ``valid_from``, ``valid_to`` (NULL while open) and ``is_current``.
-
-    A customer missing from an extract has no version from then until they return.
-    Windows hold one customer's rows, at most one per extract.
+    accepted = cleansing.cleanse_customers(customers).accepted
+    country = locations.groupBy(F.col("cid").alias("cst_id")).agg(F.max("cntry").alias("cntry"))
+    joined = accepted.join(country, "cst_id", "left").withColumn("bdate", F.lit(None).cast("string"))
+    return silver.customers_from_joined(joined, strict_casts=False).select("customer_id", *VERSIONED)
+
+
+def extract_dates(extracts: DataFrame) -> dict[date, list[str]]:
+    """The dates of the extracts, in order, each with its spellings; text that is no date is left out."""
+    found = extracts.select("load_dt", parse_date("load_dt").alias("day")).distinct().filter("day IS NOT NULL").collect()
+    return {day: [r.load_dt for r in found if r.day == day] for day in sorted({r.day for r in found})}
+
+
+def apply_extracts(warehouse: Warehouse, customers: DataFrame, locations: DataFrame) -> DataFrame:
+    """Bring the stored customer history up to date and return it.
+
+    Extracts apply one after another in date order, each read alone; one that the history
+    already holds changes nothing. An extract older than the latest applied one is refused,
+    as its versions would overlap later ones.
     """
-    dates = customers.select(parse_date("load_dt").alias("load_date")).filter(F.col("load_date").isNotNull()).distinct()
-    following = dates.select("load_date", F.lead("load_date").over(Window.orderBy("load_date")).alias("next_date"))
-    states = customer_states(customers, locations).join(following, "load_date")
-    in_time = Window.partitionBy("customer_id").orderBy("load_date")
-    values = F.struct(*VERSIONED)
-    goes_on = F.lag("next_date").over(in_time).eqNullSafe(F.col("load_date")) & F.lag(values).over(in_time).eqNullSafe(values)
-    numbered = states.select("*", (~goes_on).cast("int").alias("_starts")).withColumn("_version", F.sum("_starts").over(in_time))
-    return numbered.groupBy("customer_id", "_version", *VERSIONED).agg(
-        F.min("load_date").alias("valid_from"), F.max(F.struct("load_date", "next_date")).getField("next_date").alias("valid_to")
-    ).select("customer_id", *VERSIONED, "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"))
+    spellings = extract_dates(locations)
+    for day, texts in extract_dates(customers).items():
+        extract_id = f"customers of {day}"
+        if ("silver", HISTORY) in warehouse.completed(extract_id):
+            continue
+        stored = warehouse.table("silver", HISTORY) if warehouse.holds("silver", HISTORY) else None
+        if stored is not None:
+            latest = stored.agg(F.greatest(F.max("valid_from"), F.max("valid_to"))).first()[0]
+            if latest and latest > day:
+                raise ValueError(f"the customer history already reaches {latest}, after the extract of {day}")
+        states = customer_states(
+            customers.filter(F.col("load_dt").isin(texts)), locations.filter(F.col("load_dt").isin(spellings.get(day, [])))
+        )
+        warehouse.replace("silver", HISTORY, history_merge(stored, states, "customer_id", str(day)), refresh_id=extract_id)
+    return warehouse.table("silver", HISTORY)
 
 
 def sales_with_customer_version(sales: DataFrame, versions: DataFrame) -> DataFrame:
@@ -67,11 +72,11 @@ def sales_with_customer_version(sales: DataFrame, versions: DataFrame) -> DataFr
     """
     first = F.min("valid_from").over(Window.partitionBy("customer_id"))
     v = versions.select(
-        "customer_id", "marital_status", "country", "valid_to", "is_current", F.col("valid_from").alias("version_from"),
+        "customer_id", "marital_status", "country", "valid_to", F.col("valid_from").alias("version_from"),
         F.when(F.col("valid_from") > first, F.col("valid_from")).alias("_from"),
     ).alias("v")
     s = sales.alias("s")
-    fits = valid_on(F.col("s.order_date"), F.col("v._from"), F.col("v.valid_to"), F.col("v.is_current"))
+    fits = valid_on(F.col("s.order_date"), F.col("v._from"), F.col("v.valid_to"), F.col("v.valid_to").isNull())
     return s.join(v, (F.col("s.customer_id") == F.col("v.customer_id")) & fits, "left").select(
         *[F.col(f"s.{c}") for c in ("order_number", "product_key", "customer_id", "order_date", "quantity", "revenue")],
         "v.version_from", "v.marital_status", "v.country",

@@ -35,9 +35,14 @@ def load_bronze_tables(warehouse: Warehouse, raw: RawTables, refresh_id: str | N
     return warehouse.spark.createDataFrame(loaded, "table_name string, row_count bigint")
 
 
+def bronze_tables(warehouse: Warehouse) -> RawTables:
+    """The raw extracts as this warehouse stores them."""
+    return RawTables.from_tables(lambda table: warehouse.table("bronze", table))
+
+
 def silver_builds(warehouse: Warehouse) -> list[tuple[str, DataFrame]]:
     """(silver table, its rows built from bronze) in load order."""
-    raw = RawTables.from_tables(warehouse.spark, "bronze")
+    raw = bronze_tables(warehouse)
     return [
         ("customers", silver.build_customers(raw.customers, raw.demographics, raw.locations)),
         ("products", silver.build_products(raw.products, raw.categories)),
@@ -88,7 +93,7 @@ def cleansed_refresh(warehouse: Warehouse) -> DataFrame:
     products find their ERP rows by normalised keys. All three tables are published
     together, so a run that breaks off changes none of them.
     """
-    raw = RawTables.from_tables(warehouse.spark, "bronze")
+    raw = bronze_tables(warehouse)
     clean = {
         "customers": cleansing.store(warehouse, "customers", cleansing.cleanse_customers(raw.customers)),
         "products": cleansing.store(warehouse, "products", cleansing.cleanse_products(raw.products)),

@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from layerwise import schemas as S
 
 LAYERS = ("bronze", "silver", "gold")
+SINK_LOG = "_spark_metadata"  # where a streaming file sink lists its committed files
 
 LOG_SCHEMA = T.StructType([
     T.StructField("refresh_id", T.StringType()),
@@ -75,9 +76,9 @@ class Warehouse:
     def name(self, layer: str, table: str) -> str:
         return f"{layer}.{table}"
 
-    def _has_files(self, path: str) -> bool:
+    def _has_files(self, path: str, source: str = "parquet") -> bool:
         try:
-            self.spark.read.parquet(path).limit(0).collect()
+            self.spark.read.format(source).load(path).limit(0).collect()
             return True
         except AnalysisException:
             return False
@@ -101,9 +102,13 @@ class Warehouse:
         return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
     def register(self, layer: str, table: str, schema: T.StructType) -> None:
-        """Declare a table over its published rows, or an empty one. An existing table is left alone."""
+        """Declare a table over this warehouse's published rows, or an empty one.
+
+        The catalog name then reads this warehouse, whichever one it read before. A table
+        made by hand, whose rows the catalog itself manages, is left alone.
+        """
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {layer} LOCATION '{self.root}/{layer}'")
-        if self.spark.catalog.tableExists(self.name(layer, table)):
+        if self._by_hand(layer, table):
             return
         path = self._current(layer, table)
         if path is None:
@@ -112,7 +117,11 @@ class Warehouse:
             self.spark.createDataFrame([], schema).write.parquet(path)
             self.written.add(path)
             self.log([(None, layer, table, version, 0)])
-        self.spark.catalog.createTable(self.name(layer, table), path=path, source="parquet", schema=schema)
+        self._point(layer, table, path, schema)
+
+    def _by_hand(self, layer: str, table: str) -> bool:
+        name, catalog = self.name(layer, table), self.spark.catalog
+        return catalog.tableExists(name) and catalog.getTable(name).tableType == "MANAGED"
 
     def _point(self, layer: str, table: str, path: str, schema: T.StructType) -> None:
         """Make the catalog table read the given folder."""
@@ -143,9 +152,13 @@ class Warehouse:
         return self.spark.createDataFrame(declared, "layer_name string, table_name string, column_count int")
 
     def table(self, layer: str, table: str) -> DataFrame:
-        """The rows this warehouse published last, or else what the catalog has under the table's name."""
+        """The rows this warehouse published last, or those of a table made by hand; never another warehouse's."""
         path = self._current(layer, table)
-        return self.spark.read.parquet(path) if path else self.spark.table(self.name(layer, table))
+        if path:
+            return self.spark.read.parquet(path)
+        if self._by_hand(layer, table):
+            return self.spark.table(self.name(layer, table))
+        raise LookupError(f"the warehouse under {self.root} holds no {self.name(layer, table)}")
 
     def replace(
         self,
@@ -154,13 +167,15 @@ class Warehouse:
         rows: DataFrame,
         validate: Callable[[DataFrame], None] | None = None,
         refresh_id: str | None = None,
+        partition_by: str | None = None,
     ) -> int:
         """Replace a table's contents with ``rows`` after validating them.
 
-        Returns the number of rows now stored. Raises ``LoadFailed`` (live table
+        With ``partition_by``, each value of that column gets a folder of its own, which can
+        be read alone. Returns the number of rows now stored. Raises ``LoadFailed`` (live table
         unchanged) when writing the staged copy or validating it fails.
         """
-        return self.replace_all(layer, {table: rows}, {table: validate} if validate else None, refresh_id)[table]
+        return self.replace_all(layer, {table: rows}, {table: validate} if validate else None, refresh_id, partition_by)[table]
 
     def replace_all(
         self,
@@ -168,6 +183,7 @@ class Warehouse:
         tables: dict[str, DataFrame],
         validate: dict[str, Callable[[DataFrame], None]] | None = None,
         refresh_id: str | None = None,
+        partition_by: str | None = None,
     ) -> dict[str, int]:
         """Replace several tables of a layer together: all are written and validated before any is published.
 
@@ -179,7 +195,11 @@ class Warehouse:
             path = f"{self.path(layer, table)}/{version}"
             try:
                 self._check_columns(self.name(layer, table), rows)
-                rows.write.mode("errorifexists").parquet(path)
+                writer = rows.write.mode("errorifexists")
+                if partition_by:
+                    # Gathers each value in few files, and splits a value that fills more than one.
+                    writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by)
+                writer.parquet(path)
                 self.written.add(path)
                 written[table] = self.spark.read.parquet(path)
                 if validate and table in validate:
@@ -192,6 +212,30 @@ class Warehouse:
             self._point(layer, table, f"{self.path(layer, table)}/{version}", written[table].schema)
         return {table: count for _, _, table, _, count in published}
 
+    def parts(self, layer: str, table: str, first: str) -> DataFrame:
+        """All versions of a table that are parts of one whole, from the latest one published as ``first`` on."""
+        versions = self._published().filter((F.col("layer_name") == layer) & (F.col("table_name") == table))
+        start = versions.filter(F.col("refresh_id") == first).agg(F.max("version")).first()[0]
+        if start is None:
+            raise LookupError(f"{self.name(layer, table)} has no part published as {first}")
+        return self.spark.read.parquet(
+            *[f"{self.path(layer, table)}/{r.version}" for r in versions.filter(F.col("version") >= start).select("version").collect()]
+        )
+
+    def appendable(self, layer: str, table: str, schema: T.StructType) -> str:
+        """The folder of a table that a stream alone fills, declared empty if the table is new.
+
+        Spark's file sink keeps its own list of committed files in that folder and hides
+        all others, so a table that already holds rows from a load can't be continued.
+        """
+        path = self._current(layer, table)
+        if path is None:
+            self.register(layer, table, schema)
+            return self._current(layer, table)
+        if not self._has_files(f"{path}/{SINK_LOG}", "text") and not self.table(layer, table).isEmpty():
+            raise ValueError(f"{self.name(layer, table)} holds rows that no stream wrote")
+        return path
+
     def remove_old_versions(self, layer: str, table: str) -> list[str]:
         """Delete the table's earlier versions that were written through this object.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -47,9 +48,11 @@ class RawTables:
     @classmethod
     def from_folder(cls, spark: SparkSession, folder: str) -> "RawTables":
         """The six raw tables of a folder."""
-        def load(table: str) -> DataFrame:
-            return read_raw(spark, folder, table)
+        return cls.from_tables(lambda table: read_raw(spark, folder, table))
 
+    @classmethod
+    def from_tables(cls, load: Callable[[str], DataFrame]) -> "RawTables":
+        """The six raw tables as ``load`` reads each by its name."""
         return cls(
             customers=load(S.CRM_CUSTOMERS),
             demographics=load(S.ERP_DEMOGRAPHICS),
@@ -59,21 +62,6 @@ class RawTables:
             sales=load(S.CRM_SALES),
         )
 
-    @classmethod
-    def from_tables(cls, spark: SparkSession, namespace: str = "bronze") -> "RawTables":
-        """The bronze tables of a warehouse registered in the session catalog."""
-        def t(name: str) -> DataFrame:
-            return spark.table(f"{namespace}.{name}")
-
-        return cls(
-            customers=t(S.CRM_CUSTOMERS),
-            demographics=t(S.ERP_DEMOGRAPHICS),
-            locations=t(S.ERP_LOCATIONS),
-            products=t(S.CRM_PRODUCTS),
-            categories=t(S.ERP_CATEGORIES),
-            sales=t(S.CRM_SALES),
-        )
-
     def by_name(self) -> dict[str, DataFrame]:
         return {
             S.CRM_CUSTOMERS: self.customers,

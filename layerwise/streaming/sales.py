@@ -31,10 +31,11 @@ def raw_sales_stream(spark: SparkSession, source: str, files_per_batch: int | No
 
 
 def ingest_sales(
-    spark: SparkSession, source: str, target: str, checkpoint: str, files_per_batch: int | None = None
+    spark: SparkSession, source: str, warehouse: Warehouse, checkpoint: str, files_per_batch: int | None = None
 ) -> StreamingQuery:
-    """Type and derive every arriving line and append it to ``target``; runs until caught up."""
+    """Type and derive every arriving line and append it to ``silver.sales``; runs until caught up."""
     typed = silver.build_sales_derived(raw_sales_stream(spark, source, files_per_batch))
+    target = warehouse.appendable("silver", "sales", typed.schema)
     return (
         typed.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)

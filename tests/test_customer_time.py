@@ -3,9 +3,14 @@
 from collections import defaultdict
 from datetime import date
 
+import pytest
+from pyspark.sql import functions as F
+
 from layerwise import jobs
 from layerwise import schemas as S
+from layerwise.config import run_folder
 from layerwise.plans import history, silver
+from layerwise.plans.storage import Warehouse
 from tests.conftest import data_folder, rows
 
 
@@ -31,14 +36,19 @@ def test_versions_open_close_and_return(spark):
         ("2025-07-01", "n/a", "Nobody", "S", None),
         ("2025-07-01", None, "Nobody", "S", None),
     ], [("2025-07-01", "1", "France"), ("2025-08-01", "1", "France"), ("2025-09-01", "1", "France"), ("2025-09-01", "1", None)])
-    versions = history.customer_versions(crm, erp)
-    got = rows(versions.select("customer_id", "marital_status", "country", "valid_from", "valid_to", "is_current"))
+    warehouse = Warehouse(spark, run_folder(spark, "warehouse"))
+    history.apply_extracts(warehouse, crm.filter("load_dt = '2025-07-01'"), erp)
+    versions = history.apply_extracts(warehouse, crm, erp)
+    assert rows(history.apply_extracts(warehouse, crm, erp)) == rows(versions)  # a repeated extract changes nothing
+    with pytest.raises(ValueError):
+        history.apply_extracts(warehouse, crm.filter("cst_id = '1'").withColumn("load_dt", F.lit("2025-06-01")), erp)
+    got = rows(versions.select("customer_id", "marital_status", "country", "valid_from", "valid_to"))
     assert sorted(got, key=lambda r: (r[0], r[3])) == [
-        (1, "Single", "France", JULY, SEPTEMBER, False),
-        (1, "Married", "France", SEPTEMBER, None, True),
-        (2, "Single", None, JULY, AUGUST, False),
-        (2, "Single", None, SEPTEMBER, None, True),
-        (3, "Unknown", None, JULY, AUGUST, False),
+        (1, "Single", "France", JULY, SEPTEMBER),
+        (1, "Married", "France", SEPTEMBER, None),
+        (2, "Single", None, JULY, AUGUST),
+        (2, "Single", None, SEPTEMBER, None),
+        (3, "Unknown", None, JULY, AUGUST),
     ]
     sales = [(f"SO{i}", "A", c, d, None, None, "5", "1", "5") for i, (c, d) in enumerate([
         ("1", "20200101"), ("1", "20250901"), ("1", None), ("2", "20250815"), ("3", None), ("9", "20250701"), (None, None),

@@ -30,6 +30,9 @@ def test_no_stored_copy_keeps_erased_values(spark):
         warehouse.replace("bronze", table, frame(table, data))
     cleansing.store(warehouse, "customers", cleansing.cleanse_customers(warehouse.table("bronze", S.CRM_CUSTOMERS)))
     refresh.require_refreshed(refresh.silver_refresh(warehouse))
+    # A made-up earlier version of a customer who is to be forgotten.
+    past = "customer_id int, customer_key string, first_name string, last_name string, gender string, marital_status string, country string, valid_from date, valid_to date"
+    warehouse.replace("silver", "customer_history", spark.createDataFrame([(1, "CU1", "Gonzalo", "Older", "Male", "Single", "Peru", date(2020, 1, 1), None)], past))
     sales = rows(warehouse.table("silver", "sales"))
 
     result, left = erasure.erase_inactive_customers(warehouse, date(2023, 1, 1))
@@ -41,7 +44,7 @@ def test_no_stored_copy_keeps_erased_values(spark):
     assert rows(warehouse.table("silver", "sales")) == sales
     for layer in ("bronze", "silver"):
         root = warehouse.path(layer, "").removeprefix("file:")
-        for table in (S.CRM_CUSTOMERS, "customers_accepted", "customers"):
+        for table in (S.CRM_CUSTOMERS, "customers_accepted", "customers", "customer_history"):
             if warehouse.holds(layer, table):
                 assert "Gonzalo" not in str(pq.read_table(f"{root}/{table}", partitioning=None).to_pylist())
 

@@ -82,6 +82,27 @@ def test_published_rows_are_found_in_a_new_session(spark):
     assert rows(again.table("silver", "sales_copy")) == [(1, "a")]
 
 
+def test_two_warehouses_in_one_session_keep_apart(spark):
+    first, second = new_warehouse(spark), new_warehouse(spark)
+    first.setup()
+    refresh.load_bronze_tables(first, RawTables.from_folder(spark, data_folder("sf0.001")))
+    second.setup()
+    assert {tuple(r) for r in refresh.silver_refresh(second).collect()} == {(t, 0, "replaced") for t in ("customers", "products", "sales")}
+    assert spark.table(f"bronze.{S.CRM_PRODUCTS}").isEmpty()  # catalog names follow the latest setup
+    assert {r.row_count > 0 for r in refresh.silver_refresh(first).collect()} == {True}
+    with pytest.raises(LookupError):
+        second.table("silver", "never_stored")
+
+
+def test_a_stream_does_not_continue_loaded_rows(spark):
+    warehouse = new_warehouse(spark)
+    one = spark.createDataFrame([(1,)], "id int")
+    assert warehouse.appendable("silver", "streamed", one.schema) == warehouse.appendable("silver", "streamed", one.schema)
+    warehouse.replace("silver", "loaded", one)
+    with pytest.raises(ValueError):
+        warehouse.appendable("silver", "loaded", one.schema)
+
+
 def test_content_hash_tells_null_places_apart(spark):
     hashes = {content_hash(spark.createDataFrame([row], "a string, b string")).first().content_hash for row in (("Ana", None), (None, "Ana"))}
     assert len(hashes) == 2
@@ -169,13 +190,13 @@ def test_history_versions(spark):
     first = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "id int, v string")
     second = spark.createDataFrame([(1, "a"), (2, "B"), (4, "d")], "id int, v string")
     history = changes.history_merge(changes.history_merge(None, first, "id", "2024-01-01"), second, "id", "2024-02-01")
-    got = sorted((r.id, r.v, str(r.valid_from), str(r.valid_to), r.is_current) for r in history.collect())
+    got = sorted((r.id, r.v, str(r.valid_from), str(r.valid_to)) for r in history.collect())
     assert got == [
-        (1, "a", "2024-01-01", "None", True),
-        (2, "B", "2024-02-01", "None", True),
-        (2, "b", "2024-01-01", "2024-02-01", False),
-        (3, "c", "2024-01-01", "2024-02-01", False),
-        (4, "d", "2024-02-01", "None", True),
+        (1, "a", "2024-01-01", "None"),
+        (2, "B", "2024-02-01", "None"),
+        (2, "b", "2024-01-01", "2024-02-01"),
+        (3, "c", "2024-01-01", "2024-02-01"),
+        (4, "d", "2024-02-01", "None"),
     ]
 
 
@@ -183,4 +204,4 @@ def test_history_sees_a_value_move_between_columns(spark):
     first = spark.createDataFrame([(1, "Ana", None)], "id int, first_name string, last_name string")
     second = spark.createDataFrame([(1, None, "Ana")], first.schema)
     history = changes.history_merge(changes.history_merge(None, first, "id", "2024-01-01"), second, "id", "2024-02-01")
-    assert sorted((r.first_name or "", r.is_current) for r in history.collect()) == [("", True), ("Ana", False)]
+    assert sorted((r.first_name or "", r.valid_to is None) for r in history.collect()) == [("", True), ("Ana", False)]

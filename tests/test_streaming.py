@@ -31,12 +31,13 @@ def test_ingest_dedup_and_daily_revenue_survive_restart(spark):
     warehouse = Warehouse(spark, f"{root}/warehouse")
     for drop in (FIRST, SECOND):
         land(spark, source, drop)
-        streaming.ingest_sales(spark, source, f"{root}/sales", f"{root}/ck-ingest").awaitTermination()
+        streaming.ingest_sales(spark, source, warehouse, f"{root}/ck-ingest").awaitTermination()
         streaming.dedup_sales(spark, source, f"{root}/distinct", f"{root}/ck-dedup").awaitTermination()
         streaming.track_daily_revenue(spark, source, warehouse, f"{root}/ck-daily").awaitTermination()
     everything = spark.createDataFrame(FIRST + SECOND, S.raw_schema(S.CRM_SALES))
-    ingested = streaming.read_sink(spark, f"{root}/sales", S.SALES_DERIVED_SCHEMA)
-    assert rows(ingested) == rows(silver.build_sales_derived(everything))
+    expected = rows(silver.build_sales_derived(everything))
+    spark.catalog.refreshTable("silver.sales")
+    assert rows(warehouse.table("silver", "sales")) == rows(spark.table("silver.sales")) == expected
     distinct = streaming.read_sink(spark, f"{root}/distinct", S.raw_schema(S.CRM_SALES))
     assert rows(distinct) == rows(everything.distinct())
     daily = rows(warehouse.table("silver", "daily_revenue"))
