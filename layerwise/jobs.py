@@ -18,7 +18,9 @@ from layerwise.functions import parse_int
 from layerwise.operators import sketches
 from layerwise.operators.cleanse import CleanseResult
 from layerwise.operators.integrity import require_unique
-from layerwise.plans import basket, cleansing, erasure, gold, history, identity, models, quality, refresh, reports, silver
+from layerwise.plans import (
+    backlog, basket, cleansing, erasure, gold, history, identity, mailing, models, monthly, quality, refresh, reports, silver,
+)
 from layerwise.plans.storage import Warehouse
 from layerwise.sources.raw import RawTables, read_raw, with_row_position
 from layerwise.streaming.sales import late_arrivals
@@ -526,3 +528,26 @@ def join_customer_location(spark: SparkSession, folder: str) -> DataFrame:
 def join_product_category(spark: SparkSession, folder: str) -> DataFrame:
     """CRM product versions with their ERP category rows, joined on the exact product key."""
     return silver.left_join_raw(_raw(spark, folder, S.CRM_PRODUCTS), _raw(spark, folder, S.ERP_CATEGORIES), "prd_key", "id")
+
+
+def bad_delivery_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Store sales by month, and report what each product version earned in months with many late shipments."""
+    stored = monthly.store_by_month(Warehouse(spark, run_folder(spark, "warehouse")), _sales_derived(spark, folder))
+    return monthly.bad_month_earnings(stored, dim_products(spark, folder))
+
+
+def active_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Different customers of the past twelve months by country and category, from stored monthly sketches."""
+    warehouse = Warehouse(spark, run_folder(spark, "warehouse"))
+    warehouse.replace("gold", "monthly_buyers", monthly.monthly_buyers(flat_sales(spark, folder)))
+    return monthly.active_customers(warehouse.table("gold", "monthly_buyers"))
+
+
+def orders_in_transit(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, orders and revenue ordered but not yet shipped, for every day."""
+    return backlog.orders_in_transit(_sales_derived(spark, folder))
+
+
+def customers_entered_twice(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of mailing list ids that are most likely the same person."""
+    return mailing.entered_twice(_raw(spark, folder, S.CRM_MAILING))

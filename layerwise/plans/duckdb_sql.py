@@ -573,6 +573,40 @@ SELECT source_table, CAST(row_position AS BIGINT) AS row_position, raw_key,
 FROM labelled LEFT JOIN sizes ON labelled.label = sizes.label"""
 
 
+ORDERS_IN_TRANSIT_SQL = f"""WITH {SILVER_SALES_CTE},
+{SALES_DERIVED_CTE},
+dated AS (SELECT * FROM sales_derived WHERE order_date IS NOT NULL),
+days AS (SELECT CAST(unnest(generate_series(min(order_date), greatest(max(order_date), max(ship_date)), INTERVAL 1 DAY)) AS DATE) AS day
+         FROM dated)
+SELECT d.day, COUNT(s.open) AS open_lines, COUNT(DISTINCT s.order_number) FILTER (s.open) AS open_orders,
+       CAST(coalesce(SUM(s.revenue) FILTER (s.open), 0) AS DECIMAL(22,2)) AS open_revenue,
+       COUNT(*) FILTER (s.open AND s.due_date < d.day) AS overdue_lines,
+       (SELECT COUNT(*) FROM dated u WHERE u.ship_date IS NULL AND u.order_date <= d.day) AS unknown_lines
+FROM days d LEFT JOIN (SELECT *, TRUE AS open FROM dated) s ON s.order_date <= d.day AND d.day < s.ship_date
+GROUP BY d.day"""
+
+BAD_DELIVERY_MONTHS_SQL = _over_flat(f"""SELECT {_MONTH} AS order_month, product_id, COUNT(*) AS lines,
+       COUNT(*) FILTER (is_late) AS late_lines, CAST(SUM(quantity) AS BIGINT) AS units, {_REV} AS revenue,
+       CAST(SUM(margin) AS DECIMAL(28,2)) AS margin
+FROM sales_flat
+WHERE {_MONTH} IN (
+  SELECT {_MONTH} FROM sales_flat WHERE order_date IS NOT NULL GROUP BY 1
+  HAVING COUNT(*) FILTER (is_late) > 0 AND 2 * COUNT(*) FILTER (is_late) * (SELECT COUNT(is_late) FROM sales_flat WHERE order_date IS NOT NULL)
+         >= 3 * COUNT(is_late) * (SELECT COUNT(*) FILTER (is_late) FROM sales_flat WHERE order_date IS NOT NULL))
+GROUP BY 1, 2""")
+
+# Compares all pairs of rows.
+CUSTOMERS_ENTERED_TWICE_SQL = """WITH texts AS (
+  SELECT ml_id, trim(regexp_replace(lower(concat(coalesce(ml_name, ''), ' ', coalesce(ml_street, ''), ' ', coalesce(ml_city, ''))), ' +', ' ', 'g'), ' ') AS t
+  FROM crm_mailing_raw WHERE ml_id IS NOT NULL),
+pieces AS (SELECT ml_id, list_distinct(list_transform(range(1, length(t) - 1), lambda i: substring(t, i, 3))) AS p FROM texts WHERE length(t) >= 3)
+SELECT id_a, id_b, max(shared / (size_a + size_b - shared)) AS similarity FROM (
+  SELECT a.ml_id AS id_a, b.ml_id AS id_b, len(list_intersect(a.p, b.p)) AS shared, len(a.p) AS size_a, len(b.p) AS size_b
+  FROM pieces a JOIN pieces b ON a.ml_id < b.ml_id AND 10 * len(a.p) >= 7 * len(b.p) AND 10 * len(b.p) >= 7 * len(a.p))
+WHERE 10 * shared >= 7 * (size_a + size_b - shared)
+GROUP BY id_a, id_b"""
+
+
 def all_sql() -> dict[str, str]:
     """Every reference statement, keyed by the query it checks."""
     return {

@@ -6,7 +6,7 @@ published as views that always read the current silver data.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layerwise.operators.versions import valid_on, with_validity
@@ -33,6 +33,13 @@ def dim_products(products: DataFrame) -> DataFrame:
     return with_validity(products, key="product_key", start="start_date", tiebreak="product_id")
 
 
+def version_sold() -> Column:
+    """Join condition between sales ``s`` and products ``p``: the version valid on the order date."""
+    return (F.col("s.product_key") == F.col("p.product_key")) & valid_on(
+        F.col("s.order_date"), F.col("p.valid_from"), F.col("p.valid_to"), F.col("p.is_current")
+    )
+
+
 def _resolve_versions(sales: DataFrame, products: DataFrame, attributes: tuple[str, ...]) -> DataFrame:
     """Left join each sales line to the product version valid on its order date.
 
@@ -42,10 +49,7 @@ def _resolve_versions(sales: DataFrame, products: DataFrame, attributes: tuple[s
     """
     s = sales.alias("s")
     p = products.select("product_id", "product_key", "valid_from", "valid_to", "is_current", *attributes).alias("p")
-    cond = (F.col("s.product_key") == F.col("p.product_key")) & valid_on(
-        F.col("s.order_date"), F.col("p.valid_from"), F.col("p.valid_to"), F.col("p.is_current")
-    )
-    return s.join(p, cond, "left").select(
+    return s.join(p, version_sold(), "left").select(
         F.col("s.order_number"),
         F.col("s.product_key"),
         F.col("p.product_id"),

@@ -47,9 +47,13 @@ RAW_SOURCE_FILES: dict[str, str] = {
     ERP_CATEGORIES: "source_erp/PX_CAT_G1V2.csv",
 }
 
+# The CRM's marketing side: addressees of printed catalogues.
+CRM_MAILING = "crm_mailing_raw"
+MARKETING_COLUMNS: dict[str, tuple[str, ...]] = {CRM_MAILING: ("ml_id", "ml_name", "ml_street", "ml_city")}
+
 
 def raw_schema(table: str) -> T.StructType:
-    return T.StructType([T.StructField(c, T.StringType(), True) for c in (RAW_COLUMNS | LOAD_COLUMNS)[table]])
+    return T.StructType([T.StructField(c, T.StringType(), True) for c in (RAW_COLUMNS | LOAD_COLUMNS | MARKETING_COLUMNS)[table]])
 
 
 CUSTOMERS_SCHEMA = T.StructType([

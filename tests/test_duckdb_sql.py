@@ -18,7 +18,7 @@ STRICT = {
     "customer_segments", "top_products", "top_customers", "country_sales", "age_group_sales",
     "gender_marital_sales", "shipping_performance", "late_sales_by_product", "order_totals",
     "repurchase_intervals", "cohort_retention", "product_cost_history", "first_purchase_products",
-    "customer_profile_report", "product_version_anomalies", "customer_enrichment_gaps",
+    "customer_profile_report", "product_version_anomalies", "customer_enrichment_gaps", "bad_delivery_months",
 }
 
 
