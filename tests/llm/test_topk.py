@@ -33,3 +33,12 @@ def test_few_or_no_vectors(spark):
     pair = spark.createDataFrame([(0, [1.0], ""), (1, [0.5], "")], SCHEMA)
     assert [tuple(r) for r in topk.top_k(pair, F.col("vec_id") == 0).collect()] == [(0, 1, 1, 256 * 128)]
     assert topk.top_k(spark.createDataFrame([], SCHEMA), F.col("vec_id") == 0).count() == 0
+
+
+def test_missing_and_repeated_ids(spark, monkeypatch):
+    monkeypatch.setattr(topk, "DATA_BLOCK", 3)
+    rows = [(None, [9.0]), (0, [1.0]), (0, [-1.0]), (0, [8.0]), (1, [2.0]), (1, [2.0]), (2, [-3.0]), (3, [0.0])]
+    data = spark.createDataFrame([(*r, "") for r in rows], SCHEMA)
+    got = sorted(tuple(r) for r in topk.top_k(data, F.col("vec_id") == 0, 2).collect())
+    up = 256 * 256
+    assert got == sorted([(0, 1, 1, 2 * up), (0, 2, 1, 2 * up), (0, 1, 2, 3 * up), (0, 2, 3, 0), (0, 1, 1, 16 * up), (0, 2, 1, 16 * up)])
