@@ -62,10 +62,17 @@ def part_tokens(part: Column) -> Column:
 
 
 def _content(parts: Column) -> Column:
-    """Visit the parts of a message in order."""
+    """Visit the parts of a message in order.
+
+    Neighbouring texts are escaped as one, since a control string may span several.
+    """
     is_text = lambda p: p["type"].eqNullSafe("text")
     placeholder = lambda p: F.concat(F.lit("<|"), F.regexp_replace(F.coalesce(p["type"], F.lit("")), r"\W", "_"), F.lit("|>"))
-    return F.array_join(F.transform(parts, lambda p: F.when(is_text(p), escape(p["text"])).otherwise(placeholder(p))), "")
+    visit = lambda seen, p: F.when(
+        is_text(p), F.struct(seen["done"].alias("done"), F.concat(seen["text"], F.coalesce(p["text"], F.lit(""))).alias("text"))
+    ).otherwise(F.struct(F.concat(seen["done"], escape(seen["text"]), placeholder(p)).alias("done"), F.lit("").alias("text")))
+    start = F.struct(F.lit("").alias("done"), F.lit("").alias("text"))
+    return F.aggregate(parts, start, visit, lambda seen: F.concat(seen["done"], escape(seen["text"])))
 
 
 def format_chats(messages: DataFrame) -> DataFrame:
