@@ -63,7 +63,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, *keep: str) -> DataFram
     """
     windows = write_once(benchmark_windows(benchmark), "windows")
     known = windows.select("length", "hash").distinct()
-    words = docs.select(F.struct(*keep).alias("doc"), normal_words(F.col("text")).alias("words"))
+    quoted = [F.col("`" + c.replace("`", "``") + "`").alias(c) for c in keep]  # names may hold dots
+    words = docs.select(F.struct(*quoted).alias("doc"), normal_words(F.col("text")).alias("words"))
     hashed = words.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w)))
     found = _hits_by_set(hashed, known) if known.count() <= MAX_SET else _hits_by_join(hashed, known)
     phrases = F.transform("hits", lambda h: F.array_join(F.slice("words", h["start"], h["length"]), " "))

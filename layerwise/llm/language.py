@@ -30,19 +30,29 @@ _PART = 1 << 20
 
 
 def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams of a text as packed code points, with their counts."""
-    if len(text) > _PART:
-        parts = [ngram_counts(text[i : i + _PART]) for i in range(0, len(text), _PART)]
-        return add_counts([p[0] for p in parts], [p[1] for p in parts])
-    chars = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
-    letter = _LETTER[chars]
-    chars = np.where(letter, chars, 0).astype(np.uint64)
-    # One boundary on each side of a word is enough.
-    chars = np.concatenate(([0], chars[letter | np.concatenate(([False], letter[:-1]))], [0])).astype(np.uint64)
-    pairs = chars[:-1] << _BITS | chars[1:]
-    triples = pairs[:-1] << _BITS | chars[2:]
-    grams = np.concatenate((chars[chars > 0], pairs[(chars[:-1] > 0) | (chars[1:] > 0)], triples[chars[1:-1] > 0]))
-    return np.unique(grams, return_counts=True)
+    """The n-grams of a text as packed code points, with their counts.
+
+    Each part counts the n-grams that end in it, so the last characters before it are carried over.
+    """
+    text = text.lower()
+    before, after_letter = np.zeros(1, np.uint64), False
+    found = []
+    for at in range(0, max(len(text), 1), _PART):
+        chars = np.frombuffer(text[at : at + _PART].encode("utf-32-le", "surrogatepass"), np.uint32)
+        letter = _LETTER[chars]
+        # One boundary on each side of a word is enough.
+        kept = np.where(letter, chars, 0)[letter | np.concatenate(([after_letter], letter))[:-1]]
+        after_letter = letter[-1:].any()
+        end = [0] if at + _PART >= len(text) else []
+        chars, old = np.concatenate((before, kept, end)).astype(np.uint64), len(before)
+        before = chars[-2:]
+        pairs = chars[:-1] << _BITS | chars[1:]
+        new = max(old - 2, 0)  # the first triple that ends in this part
+        triples = (pairs[:-1] << _BITS | chars[2:])[new:][chars[new + 1 : -1] > 0]
+        pairs = pairs[old - 1 :][(chars[old - 1 : -1] > 0) | (chars[old:] > 0)]
+        chars = chars[old:]
+        found.append(np.unique(np.concatenate((chars[chars > 0], pairs, triples)), return_counts=True))
+    return found[0] if len(found) == 1 else add_counts([f[0] for f in found], [f[1] for f in found])
 
 
 def add_counts(grams: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:

@@ -41,6 +41,14 @@ def test_language_on_held_out_documents(spark):
     assert sum(r.lang == r.lang_pred for r in rows) / len(rows) > 0.98
 
 
+def test_ngrams_of_a_text_counted_in_parts(monkeypatch):
+    text = "Été, Straße 12 und 漢字かな... a b"
+    whole = [x.tolist() for x in language.ngram_counts(text)]
+    for part in range(1, len(text)):
+        monkeypatch.setattr(language, "_PART", part)
+        assert [x.tolist() for x in language.ngram_counts(text)] == whole
+
+
 def test_language_of_odd_rows(spark):
     learnt = [("the house and the garden", "en"), ("das Haus und der Garten", "de"), (None, "fr"), ("text", None), ("42", "xx")]
     profiles = language.fit_profiles(spark.createDataFrame(learnt, "text string, lang string"))

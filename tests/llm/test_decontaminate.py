@@ -72,3 +72,11 @@ def test_document_whose_only_hit_shares_just_the_hash_is_clean(spark, monkeypatc
     found = decontaminate.find_passages(docs, benchmark, "doc_id").select("doc.doc_id", "n_words", "n_hit", "items", "contaminated")
     assert sorted(tuple(r) for r in found.collect()) == [(1, 4, 0, [], False), (2, 1, 0, [], False)]
     assert decontaminate.drop_contaminated(docs, benchmark).count() == 2
+
+
+def test_extra_column_with_a_dotted_name(spark):
+    docs = spark.createDataFrame([(1, "one two", "x"), (2, "three", "y")], "doc_id long, text string, `a.b` string")
+    items = spark.createDataFrame([("i", "One, two")], "item_id string, text string")
+    kept = decontaminate.drop_contaminated(docs, items)
+    assert kept.columns == docs.columns and [tuple(r) for r in kept.collect()] == [(2, "three", "y")]
+    assert decontaminate.cut_passages(docs, items).columns == docs.columns
