@@ -1,6 +1,6 @@
 import re
+from collections import Counter
 
-import numpy as np
 import pytest
 
 from layerwise.llm import mixing
@@ -22,12 +22,47 @@ def test_targets_share_what_others_cannot_give():
     assert mixing.target_sizes([], []) == []
 
 
-def test_shards_draw_each_slot_once():
-    slots = np.array([9000, 0, 1234, 1])
-    draws = mixing.draw_shards(slots, 3)
+def test_shards_draw_each_slot_once(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_SLOTS", 50)
+    slots = [9000, 0, 1234, 1]
+    draws = mixing.draw_shards(spark, slots, 3).collect()
     for source, n in enumerate(slots):
-        spans = sorted((first, first + count) for _, s, first, count in draws if s == source)
+        spans = sorted((d.first, d.first + d.n) for d in draws if d.number == source)
         assert [i for a, b in spans for i in range(a, b)] == list(range(n))
+    sizes = Counter()
+    for d in draws:
+        sizes[d.shard] += d.n
+    assert max(sizes.values()) <= 51 and len(sizes) > mixing.GROUP_SHARDS
+
+
+def test_shards_hold_blocks_of_the_sources(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_SLOTS", 20)
+    docs = documents(spark)
+    found = mixing.mix_shards(docs, (5, 2, 1), block_words=16).collect()
+    taken, short = Counter(), Counter()
+    for r in found:
+        taken.update(WORD.findall(r.text))
+        short[r.source, r.text] += len(WORD.findall(r.text)) != 16
+    assert len({r.source for r in found}) == 4 and len({r.shard for r in found}) > 5
+    assert len([key for key, n in short.items() if n]) <= 4  # the last block of each source
+    words = Counter()
+    for r in mixing.mix(docs, (5, 2, 1), block_words=16).collect():
+        words.update(WORD.findall(r.text))
+    assert taken == words
+    # Another seed draws other shards.
+    other = mixing.mix_shards(docs, (5, 2, 1), block_words=16, seed=2).collect()
+    assert {(r.shard, r.text) for r in found} != {(r.shard, r.text) for r in other}
+
+
+def test_reruns_agree_however_the_table_is_split(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "_CHUNK_ROWS", 100)
+    docs = spark.range(3000).selectExpr(
+        "id AS doc_id", "array_join(transform(sequence(0, id % 40), x -> concat(id, '_', x)), ' ') AS text", "concat('s', id % 3) AS source"
+    )
+    reports = [sorted(map(tuple, mixing.mix_report(docs.repartition(n), (5, 2, 1)).collect())) for n in (3, 7)]
+    assert reports[0] == reports[1]
+    assert all(size == i % 40 + 1 for i, size, *_ in reports[0])
+    assert {r[2] for r in reports[0]} == {sum(i % 40 + 1 for i in range(s, 3000, 3)) for s in range(3)}
 
 
 def test_report_and_texts_agree(spark):
@@ -58,3 +93,4 @@ def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert mixing.mix_report(docs, (5, 2, 1)).count() == 0
     assert mixing.mix(docs, (5, 2, 1)).count() == 0
+    assert mixing.mix_shards(docs, (5, 2, 1)).count() == 0
