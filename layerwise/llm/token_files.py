@@ -36,9 +36,12 @@ BLOCK_TOKENS = 1 << 19
 # Words whose ids a worker remembers; beyond that it starts afresh.
 KNOWN_WORDS = 1_000_000
 
+_COUNTS = pa.list_(pa.struct([("token", pa.int64()), ("n", pa.int64())]))
 _PIECE = re.compile(r"\s*\S+|\s+")
 # Texts are looked up together in groups of about this many characters.
 _GROUP = 1 << 18
+# New words go to the tokenizer in runs of this many, which it encodes faster than long texts.
+_RUN = 256
 
 
 class TextEncoder:
@@ -68,7 +71,8 @@ class TextEncoder:
         self.opens[[i for token, i in vocabulary.items() if token[:1] in ("\u0120", "\u010a")]] = True
 
     def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.dtype)
+        # The batch call leaves out the character offsets, which take a third of the time.
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, self.dtype)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The packed ids of every text."""
@@ -107,11 +111,13 @@ class TextEncoder:
         """Encode new pieces: words, line feeds with a word, and after a space any other white space with its word.
 
         A word stands for itself and the space before it. The first two kinds are
-        encoded in a single call: only their first token starts with white space,
-        which shows where the ids of each begin.
+        encoded many at a time: only their first token starts with white space, which
+        shows where the ids of each begin.
         """
         plain = [p for p in pieces if p[0] != " "]
-        ids = self._ids("".join(p if p[0] == "\n" else " " + p for p in plain))
+        spaced = [p if p[0] == "\n" else " " + p for p in plain]
+        runs = [self._ids("".join(spaced[i : i + _RUN])) for i in range(0, len(spaced), _RUN)]
+        ids = np.concatenate(runs) if runs else np.array([], self.dtype)
         starts = np.flatnonzero(self.opens[ids])
         if len(starts) != len(plain):
             raise RuntimeError("the tokenizer joins words, which a byte-level tokenizer never does")
@@ -132,35 +138,40 @@ def _encoder(definition: str) -> TextEncoder:
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
-    """``doc_id`` and the packed ``ids`` of every text, ``end_id`` last."""
+    """``doc_id`` and the packed ``ids`` of every text, ``end_id`` last.
+
+    Each task adds one row without ids, whose ``counts`` say how often it wrote each token.
+    """
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(definition)
         end = np.array([end_id], encoder.dtype).tobytes()
+        counts = np.zeros(max(len(encoder.opens), end_id + 1), np.int64)
         for batch in batches:
             ids = [ids + end for ids in encoder.encode([text or "" for text in batch.column("text").to_pylist()])]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
+            counts += np.bincount(np.frombuffer(b"".join(ids), encoder.dtype), minlength=len(counts))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary()), pa.nulls(len(ids), _COUNTS)], names)
+        seen = np.flatnonzero(counts)
+        found = pa.StructArray.from_arrays([pa.array(seen), pa.array(counts[seen])], ["token", "n"])
+        held = pa.ListArray.from_arrays(pa.array([0, len(seen)], pa.int32()), found)
+        yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), held], names)
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, ids binary")
+    names = ["doc_id", "ids", "counts"]
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+        run, "doc_id long, ids binary, counts array<struct<token: long, n: long>>"
+    )
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int) -> None:
     """Tokenise the ``text`` of all ``docs`` and write them to a new token folder."""
     vocabulary = max(Tokenizer.from_file(tokenizer_file).get_vocab_size(), end_id + 1)
     dtype = id_type(vocabulary)
-    tokens = write_once(tokenize(docs, tokenizer_file, end_id), "tokens")
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(vocabulary, np.int64)
-        for batch in batches:
-            counts += np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), dtype), minlength=vocabulary)
-        seen = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["token", "n"])
-
+    written = write_once(tokenize(docs, tokenizer_file, end_id), "tokens")
+    tokens = written.filter("ids IS NOT NULL").select("doc_id", "ids")
     # At most one row per vocabulary entry reaches the driver.
-    totals = tokens.select("ids").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n")).collect()
+    totals = written.select(F.inline("counts")).groupBy("token").agg(F.sum("n").alias("n")).collect()
     counts = np.zeros(vocabulary)
     for row in totals:
         counts[row.token] = row.n
