@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from layerwise import schemas as S
 from layerwise.config import require_ansi, run_folder, write_once
 from layerwise.functions import parse_int
-from layerwise.operators import sketches
+from layerwise.operators import dependencies, sketches
 from layerwise.operators.cleanse import CleanseResult
 from layerwise.operators.integrity import require_unique
 from layerwise.plans import (
-    backlog, basket, cleansing, erasure, gold, history, identity, mailing, models, monthly, quality, refresh, reports, silver,
+    backlog, basket, cleansing, erasure, gold, history, identity, level_shifts, mailing, models, monthly, quality, refresh, reports,
+    sequences, silver,
 )
 from layerwise.plans.storage import Warehouse
 from layerwise.sources.raw import RawTables, read_raw, with_row_position
@@ -551,3 +552,24 @@ def orders_in_transit(spark: SparkSession, folder: str) -> DataFrame:
 def customers_entered_twice(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of mailing list ids that are most likely the same person."""
     return mailing.entered_twice(_raw(spark, folder, S.CRM_MAILING))
+
+
+def purchase_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that many customers take up one after another."""
+    return sequences.purchase_sequences(_sales_derived(spark, folder))
+
+
+def daily_level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods of steady daily revenue and late lines of each category."""
+    return level_shifts.daily_level_shifts(write_once(flat_sales(spark, folder), "flat-sales"))
+
+
+def column_dependencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every minimal set of raw columns that determines another column of its table."""
+    tables = (S.CRM_CUSTOMERS, S.ERP_DEMOGRAPHICS, S.ERP_LOCATIONS, S.CRM_PRODUCTS, S.ERP_CATEGORIES, S.CRM_SALES)
+    found = [
+        (table, list(determinant), dependent)
+        for table in tables
+        for determinant, dependent in dependencies.minimal_dependencies(_raw(spark, folder, table))
+    ]
+    return spark.createDataFrame(found, "table_name string, determinant array<string>, dependent string")
