@@ -85,11 +85,11 @@ def rfm_table(sales: DataFrame, customers: DataFrame) -> DataFrame:
     """Recency (days before the latest order date), frequency (orders) and monetary value per CRM customer."""
     known = customers.select(F.col("customer_id")).filter(F.col("customer_id").isNotNull()).distinct()
     lines = sales.filter(F.col("customer_id").isNotNull()).join(known, "customer_id", "left_semi")
-    per_customer = lines.groupBy("customer_id").agg(
+    per_customer = write_once(lines.groupBy("customer_id").agg(
         F.max("order_date").alias("last_order_date"),
         F.count_distinct("order_number").alias("frequency"),
         F.sum(F.coalesce(F.col("revenue"), F.lit(0))).cast("decimal(22,2)").alias("monetary"),
-    )
+    ), "customer-sums")
     latest = per_customer.agg(F.max("last_order_date").alias("_latest"))
     return per_customer.join(F.broadcast(latest), on=F.lit(True), how="inner").select(
         "customer_id",
@@ -103,7 +103,8 @@ def rfm_kmeans(sales: DataFrame, customers: DataFrame, k: int = RFM_SEGMENTS) ->
     """Cluster customers on scaled recency, frequency and monetary value.
 
     Segments are numbered by the mean monetary value of their members, 1 being
-    the most valuable.
+    the most valuable. Training passes over the customers many times, so the sales lines
+    are summed up once (see ``rfm_table``) and only the written sums are read again.
     """
     rfm = rfm_table(sales, customers).filter(F.col("recency_days").isNotNull())
     prepared = rfm.select(

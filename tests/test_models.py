@@ -59,3 +59,16 @@ def test_forecast_beats_the_past_mean_on_held_out_months(spark):
     held = {m: v for m, v in months.items() if m >= start}
     error = sum(abs(v - expected[m]) for m, v in held.items())
     assert error < sum(abs(v - sum(past) / len(past)) for v in held.values())
+
+
+def test_segments_sum_up_the_sales_lines_once(spark):
+    # Made-up customers: 40 of them, in two clearly different groups.
+    lines = [(c, f"O{c}-{i}", f"2024-0{1 + c % 2}-01", 10.0 + 1000 * (c % 2)) for c in range(40) for i in range(1 + c % 2)]
+    read = spark.sparkContext.accumulator(0)
+    sales = spark.createDataFrame(
+        spark.sparkContext.parallelize(lines, 2).map(lambda line: read.add(1) or line),
+        "customer_id int, order_number string, order_date string, revenue double",
+    ).withColumn("order_date", F.to_date("order_date"))
+    segments = models.rfm_kmeans(sales, spark.range(40).select(F.col("id").cast("int").alias("customer_id")), k=2)
+    assert {(r.customer_id % 2, r.segment) for r in segments.collect()} == {(1, 1), (0, 2)}
+    assert read.value == len(lines)
