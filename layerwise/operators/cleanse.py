@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from layerwise.config import write_once
+
 
 @dataclass(frozen=True)
 class CleanseResult:
@@ -32,6 +34,26 @@ def best_row(df: DataFrame, keys: list[str], preference: list[Column], columns:
     return best.select(*keys, "_best._row.*")
 
 
+# Hashes of repeated rows that are sent to every task; with more, all rows are grouped.
+SENT_HASHES = 10_000_000
+
+
+def count_copies(df: DataFrame, columns: list[str]) -> tuple[DataFrame | None, DataFrame]:
+    """The rows that occur once, and the other distinct rows with their number of ``copies``. NULL equals NULL.
+
+    Hashes are counted first, so that only rows whose hash comes again are grouped by all
+    their columns. Where those are too many, all rows are grouped, and the first part is None.
+    """
+    cells = [x for c in columns for x in (F.col(c).isNull(), F.col(c))]
+    rows = df.select(*columns, F.xxhash64(*cells).alias("_hash"))
+    again = write_once(rows.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("_hash"), "repeated-rows")
+    copies = F.count(F.lit(1)).alias("copies")
+    if again.count() > SENT_HASHES:
+        return None, df.groupBy(*columns).agg(copies)
+    once = rows.join(F.broadcast(again), "_hash", "left_anti").select(*columns)
+    return once, rows.join(F.broadcast(again), "_hash", "left_semi").groupBy(*columns).agg(copies)
+
+
 def cleanse(
     df: DataFrame,
     key: Column,

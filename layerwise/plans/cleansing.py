@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from layerwise import schemas as S
 from layerwise.functions import empty_to_null, parse_date, parse_decimal, parse_int
-from layerwise.operators.cleanse import CleanseResult, cleanse
+from layerwise.operators.cleanse import CleanseResult, cleanse, count_copies
 from layerwise.plans import silver
 from layerwise.plans.quality import amount_issue, expected_amount
 from layerwise.plans.storage import Warehouse
@@ -64,7 +64,10 @@ def cleanse_sales(raw: DataFrame) -> CleanseResult:
     millions of times costs one row per task.
     """
     columns = list(S.RAW_COLUMNS[S.CRM_SALES])
-    lines = raw.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    once, repeated = count_copies(raw, columns)
+    lines = repeated.withColumnRenamed("copies", "_copies")
+    if once is not None:
+        lines = lines.unionByName(once.withColumn("_copies", F.lit(1).cast("bigint")))
     typed = F.struct(*silver.sales_columns())
     amount = lambda: F.col("_typed.sales_amount")
     judged = lines.withColumn("_typed", typed)

@@ -24,6 +24,7 @@ from layerwise.functions import (
     standardize_marital_status,
 )
 from layerwise.functions.keys import DEMOGRAPHICS_PREFIX, LOCATIONS_PREFIX
+from layerwise.operators.cleanse import count_copies
 from layerwise.operators.integrity import key_violations
 from layerwise.plans import silver
 from layerwise.sources.raw import RawTables
@@ -379,7 +380,7 @@ def hot_keys(sales_raw: DataFrame) -> DataFrame:
 def duplicate_sales_lines(sales_raw: DataFrame) -> DataFrame:
     """Raw sales lines sent more than once, with the number of copies (NULL equals NULL)."""
     cols = list(S.RAW_COLUMNS[S.CRM_SALES])
-    return sales_raw.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).filter(F.col("copies") > 1)
+    return count_copies(sales_raw, cols)[1].filter(F.col("copies") > 1)
 
 
 def country_variants(raw: RawTables) -> DataFrame:
