@@ -40,12 +40,15 @@ def version_sold() -> Column:
     )
 
 
-def _resolve_versions(sales: DataFrame, products: DataFrame, attributes: tuple[str, ...]) -> DataFrame:
+def _resolve_versions(
+    sales: DataFrame, products: DataFrame, attributes: tuple[str, ...], carried: tuple[str, ...] = ()
+) -> DataFrame:
     """Left join each sales line to the product version valid on its order date.
 
     The equality on ``product_key`` lets Spark hash-partition or broadcast the
     product side by its own size estimate; the validity range is a residual
-    condition on matching keys only, so no line multiplies.
+    condition on matching keys only, so no line multiplies. ``carried`` names further
+    columns of ``sales`` to keep.
     """
     s = sales.alias("s")
     p = products.select("product_id", "product_key", "valid_from", "valid_to", "is_current", *attributes).alias("p")
@@ -54,7 +57,7 @@ def _resolve_versions(sales: DataFrame, products: DataFrame, attributes: tuple[s
         F.col("s.product_key"),
         F.col("p.product_id"),
         F.col("s.customer_id"),
-        *[F.col(f"s.{c}") for c in SALES_MEASURE_COLUMNS],
+        *[F.col(f"s.{c}") for c in (*SALES_MEASURE_COLUMNS, *carried)],
         *[F.col(f"p.{c}") for c in attributes],
     )
 
@@ -67,19 +70,20 @@ def fact_sales(sales_derived: DataFrame, products_dim: DataFrame) -> DataFrame:
 def sales_flat(sales_derived: DataFrame, customers_dim: DataFrame, products_dim: DataFrame) -> DataFrame:
     """One wide row per sales line with customer and product attributes and margin.
 
-    Product attributes ride along with the version join, so the product side is
-    joined once; the customer side is a left join on the integer customer id.
+    Customers, the larger side, are joined first, while the lines are still narrow; product
+    attributes ride along with the version join, so the product side is joined once.
     """
-    lines = _resolve_versions(sales_derived, products_dim, PRODUCT_ATTRIBUTES).alias("f")
-    cust = customers_dim.select("customer_id", *CUSTOMER_ATTRIBUTES).alias("c")
+    cust = customers_dim.select("customer_id", *CUSTOMER_ATTRIBUTES)
+    located = sales_derived.join(cust, "customer_id", "left")
+    lines = _resolve_versions(located, products_dim, PRODUCT_ATTRIBUTES, CUSTOMER_ATTRIBUTES).alias("f")
     margin = (F.col("f.revenue") - F.col("f.quantity") * F.col("f.product_cost")).cast("decimal(18,2)")
-    return lines.join(cust, F.col("f.customer_id") == F.col("c.customer_id"), "left").select(
+    return lines.select(
         F.col("f.order_number"),
         F.col("f.product_key"),
         F.col("f.product_id"),
         F.col("f.customer_id"),
         *[F.col(f"f.{c}") for c in SALES_MEASURE_COLUMNS],
-        *[F.col(f"c.{c}") for c in CUSTOMER_ATTRIBUTES],
+        *[F.col(f"f.{c}") for c in CUSTOMER_ATTRIBUTES],
         *[F.col(f"f.{c}") for c in PRODUCT_ATTRIBUTES],
         margin.alias("margin"),
     )

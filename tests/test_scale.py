@@ -4,7 +4,9 @@ from collections import Counter
 
 import pytest
 
+from layerwise import jobs
 from layerwise.operators import cleanse
+from tests.conftest import data_folder
 
 
 @pytest.mark.parametrize("sent", [10, 0])
@@ -19,3 +21,12 @@ def test_only_repeated_rows_are_grouped(spark, monkeypatch, sent):
         assert set(found.values()) == {2, 3}
         found |= {tuple(r): 1 for r in once.collect()}
     assert found == Counter(data)
+
+
+def test_sales_lines_do_not_move_to_the_product_versions(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = jobs.flat_sales(spark, data_folder("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("BroadcastHashJoin") == 1 and plan.count("SortMergeJoin") == 1
