@@ -11,6 +11,8 @@ third of all rows is not sorted in one task.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,15 +40,42 @@ def best_row(df: DataFrame, keys: list[str], preference: list[Column], columns:
 SENT_HASHES = 10_000_000
 
 
+def _hashed(df: DataFrame, columns: list[str]) -> DataFrame:
+    """The columns with a hash of each row; NULL hashes unlike any text."""
+    cells = [x for c in columns for x in (F.col(c).isNull(), F.col(c))]
+    return df.select(*columns, F.xxhash64(*cells).alias("_hash"))
+
+
+def _repeated_hashes(hashes: DataFrame) -> DataFrame:
+    """The hashes that occur more than once, written out."""
+    return write_once(hashes.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("_hash"), "repeated-rows")
+
+
+def unseen_rows(df: DataFrame, seen: DataFrame, columns: list[str]) -> DataFrame:
+    """The distinct rows of ``df`` that are not among those of ``seen``. NULL equals NULL.
+
+    Only hashes are moved to find rows that may come again; just those rows are then
+    compared by all their columns.
+    """
+    rows, old = _hashed(df, columns), _hashed(seen, columns)
+    again = _repeated_hashes(rows.select("_hash").unionByName(old.select("_hash")))
+    if again.count() <= SENT_HASHES:
+        again = F.broadcast(again)
+    once = rows.join(again, "_hash", "left_anti")
+    repeated = rows.join(again, "_hash", "left_semi").distinct().alias("new")
+    known = old.join(again, "_hash", "left_semi").alias("old")
+    same = reduce(and_, (F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in ("_hash", *columns)))
+    return once.unionByName(repeated.join(known, same, "left_anti")).select(*columns)
+
+
 def count_copies(df: DataFrame, columns: list[str]) -> tuple[DataFrame | None, DataFrame]:
     """The rows that occur once, and the other distinct rows with their number of ``copies``. NULL equals NULL.
 
     Hashes are counted first, so that only rows whose hash comes again are grouped by all
     their columns. Where those are too many, all rows are grouped, and the first part is None.
     """
-    cells = [x for c in columns for x in (F.col(c).isNull(), F.col(c))]
-    rows = df.select(*columns, F.xxhash64(*cells).alias("_hash"))
-    again = write_once(rows.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).filter("_n > 1").select("_hash"), "repeated-rows")
+    rows = _hashed(df, columns)
+    again = _repeated_hashes(rows)
     copies = F.count(F.lit(1)).alias("copies")
     if again.count() > SENT_HASHES:
         return None, df.groupBy(*columns).agg(copies)

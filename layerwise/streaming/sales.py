@@ -8,12 +8,15 @@ metadata log, which gives exactly-once output across restarts.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from layerwise import schemas as S
 from layerwise.functions import parse_date
+from layerwise.operators.cleanse import unseen_rows
 from layerwise.operators.scan import DEFAULT_CHUNK_ROWS, running_max_before
 from layerwise.plans import silver
 from layerwise.plans.changes import upsert
@@ -46,8 +49,8 @@ def ingest_sales(
 
 
 def read_sink(spark: SparkSession, target: str, schema) -> DataFrame:
-    """Rows committed by a file sink (its metadata log hides files of failed batches)."""
-    return spark.read.schema(schema).parquet(target)
+    """Rows that a stream has committed to a folder, without the number of their batch."""
+    return spark.read.schema(schema).parquet(target).select(*schema.names)
 
 
 def daily_revenue_updates(lines: DataFrame, *by: str) -> DataFrame:
@@ -101,18 +104,32 @@ def _maintain(updates: DataFrame, warehouse: Warehouse, table: str, checkpoint:
 def dedup_sales(
     spark: SparkSession, source: str, target: str, checkpoint: str, files_per_batch: int | None = None
 ) -> StreamingQuery:
-    """Keep the first copy of every distinct raw line, however far apart copies arrive.
+    """Keep one copy of every distinct raw line, however far apart copies arrive.
 
-    Without a watermark the state holds every distinct line seen; use a
-    disk-backed state store (RocksDB) for large histories.
+    The lines stored so far are all the memory that the job needs: each micro-batch adds
+    those that are not among them, in a partition of its own that appears at once. A
+    batch that is repeated after a failure finds its partition and changes nothing.
+    ``target`` and ``checkpoint`` belong together and start empty.
     """
-    lines = raw_sales_stream(spark, source, files_per_batch).dropDuplicates(RAW_SALES_COLUMNS)
+    schema = S.raw_schema(S.CRM_SALES)
+    numbered = T.StructType([*schema.fields, T.StructField("batch", T.LongType())])
+
+    def keep_new(batch: DataFrame, batch_id: int) -> None:
+        try:
+            stored = spark.read.schema(numbered).parquet(target)
+        except AnalysisException:  # nothing is stored yet
+            stored = spark.createDataFrame([], numbered)
+        if not stored.filter(F.col("batch") == batch_id).isEmpty():
+            return
+        new = unseen_rows(batch, stored, RAW_SALES_COLUMNS).withColumn("batch", F.lit(batch_id))
+        new.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(target)
+
     return (
-        lines.writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
+        raw_sales_stream(spark, source, files_per_batch)
+        .writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(keep_new)
         .trigger(availableNow=True)
-        .start(target)
+        .start()
     )
 
 

@@ -72,3 +72,22 @@ def test_late_arrivals(spark):
     schema = "row_position long, " + ", ".join(f"{c} string" for c in S.RAW_COLUMNS[S.CRM_SALES])
     got = [(r.order_number, r.days_behind) for r in streaming.late_arrivals(spark.createDataFrame(data, schema), 2).collect()]
     assert sorted(got) == [("SO3", 31), ("SO6", 61)]
+
+
+def test_repeated_batch_adds_no_lines(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    for drop in (FIRST, SECOND):
+        land(spark, f"{root}/landing", drop)
+        streaming.dedup_sales(spark, f"{root}/landing", f"{root}/distinct", f"{root}/checkpoint").awaitTermination()
+    kept = rows(spark.read.parquet(f"{root}/distinct"))
+    # As after a failure between storing the last batch and noting it.
+    streaming.dedup_sales(spark, f"{root}/landing", f"{root}/distinct", f"{root}/later-checkpoint").awaitTermination()
+    assert rows(spark.read.parquet(f"{root}/distinct")) == kept and len(kept) == 4
+
+
+def test_dedup_keeps_no_state(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    land(spark, f"{root}/landing", FIRST)
+    query = streaming.dedup_sales(spark, f"{root}/landing", f"{root}/distinct", f"{root}/checkpoint")
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"] == []
