@@ -9,6 +9,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from layerwise.config import write_once
+
 MIN_DAYS = 28  # a level lasts at least this long
 _PENALTY = 3.0  # times ln(days) and the usual day-to-day variance: the price of a level
 
@@ -53,13 +55,13 @@ def daily_level_shifts(flat: DataFrame) -> DataFrame:
     """Segments of steady daily revenue and late lines of each category, with their means.
 
     Lines are summed per category and day first, so a task holds one number for each day of
-    one series, however many lines there are.
+    one series, however many lines there are. Only these sums are written and read again.
     """
     dated = flat.filter(F.col("order_date").isNotNull())
-    days = dated.groupBy("category", "order_date").agg(
+    days = write_once(dated.groupBy("category", "order_date").agg(
         F.coalesce(F.sum("revenue"), F.lit(0)).cast("double").alias("revenue"), F.count_if("is_late").cast("double").alias("late_lines")
-    )
-    first, last = dated.agg(F.min("order_date"), F.max("order_date")).first()
+    ), "daily-sums")
+    first, last = days.agg(F.min("order_date"), F.max("order_date")).first()
     series = days.unpivot(["category", "order_date"], ["revenue", "late_lines"], "measure", "value")
     series = series.select("category", "measure", F.date_diff("order_date", F.lit(first).cast("date")).alias("day"), "value")
     length = (last - first).days + 1 if first else 0

@@ -4,6 +4,7 @@ from decimal import Decimal
 import numpy as np
 import pytest
 
+from layerwise.plans import level_shifts
 from layerwise.plans.level_shifts import daily_level_shifts, segment_starts
 
 SCHEMA = "category string, order_date date, revenue decimal(12,2), is_late boolean"
@@ -55,5 +56,13 @@ def test_planted_shift_is_found(spark):
     assert sum(r.category == "Bikes" and r.measure == "late_lines" for r in found) == 1
 
 
+def test_only_daily_sums_are_written(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(level_shifts, "write_once", lambda df, purpose: written.append(df.count()) or df)
+    lines = [("Bikes", date(2024, 1, 1 + i % 3), Decimal(1), False) for i in range(50)]
+    daily_level_shifts(spark.createDataFrame(lines, SCHEMA))
+    assert written == [3]
+
+
 def test_no_lines_give_no_series(spark):
     assert daily_level_shifts(spark.createDataFrame([], SCHEMA)).count() == 0
