@@ -61,6 +61,16 @@ def is_held_out(order_number: F.Column) -> F.Column:
     return F.coalesce(F.substring(order_number, -1, 1).isin("0", "5"), F.lit(False))
 
 
+# Lines that a task holds in memory while a model passes over them many times, about.
+TRAINING_ROWS = 500_000
+
+
+def spread_for_training(rows: DataFrame, count: int) -> DataFrame:
+    """Up to ``count`` rows in tasks of bounded size, as Spark fills a task by the size of compressed files."""
+    parts = -(-count // TRAINING_ROWS)
+    return rows.repartition(parts) if parts > rows.rdd.getNumPartitions() else rows
+
+
 def late_shipment_model(flat: DataFrame) -> DataFrame:
     """Train a logistic model of late shipment and score every line with a known outcome."""
     features = write_once(late_shipment_features(flat), "late-shipment-features")
@@ -68,8 +78,9 @@ def late_shipment_model(flat: DataFrame) -> DataFrame:
         ["order_month_of_year", "order_weekday", "category_feature", "product_line_feature", "country_feature"]
     )
     assembler = VectorAssembler(inputCols=encoded + ["log_quantity", "bulk", "log_price"], outputCol="features")
+    training = features.filter(~is_held_out(F.col("order_number"))).drop("order_number", "product_key", "is_late")
     model = Pipeline(stages=cat_stages + [assembler, LogisticRegression(maxIter=50, regParam=0.001)]).fit(
-        features.filter(~is_held_out(F.col("order_number")))
+        spread_for_training(training, features.count())
     )
     return model.transform(features).select(
         "order_number", "product_key", "is_late", _probability().alias("late_probability")

@@ -72,3 +72,9 @@ def test_segments_sum_up_the_sales_lines_once(spark):
     segments = models.rfm_kmeans(sales, spark.range(40).select(F.col("id").cast("int").alias("customer_id")), k=2)
     assert {(r.customer_id % 2, r.segment) for r in segments.collect()} == {(1, 1), (0, 2)}
     assert read.value == len(lines)
+
+
+def test_training_tasks_stay_small(spark, monkeypatch):
+    monkeypatch.setattr(models, "TRAINING_ROWS", 100)
+    assert models.spread_for_training(spark.range(1000).coalesce(1), 1000).rdd.getNumPartitions() == 10
+    assert models.spread_for_training(spark.range(50).coalesce(1), 50).rdd.getNumPartitions() == 1
