@@ -36,6 +36,23 @@ def test_parse_decimal_rounds_half_away_from_zero(spark):
                    None, None, None, None, None, Decimal("0.50")]
 
 
+def test_numbers_refuse_what_only_the_cast_accepts(spark):
+    # Made up for the test: blanks and digits that the cast would read as part of a number.
+    values = ["\x7f7", "7\x7f", "1\u06611", "\u0661", "7\t", "5.", "5e", "-", ".", ":"]
+    got = [tuple(r) for r in one_column(spark, values).select(parse_int("v"), parse_decimal("v")).collect()]
+    assert got == [(None, Decimal("5.00") if v == "5." else None) for v in values]
+
+
+def test_numbers_are_parsed_without_regular_expressions(spark):
+    typed = one_column(spark, ["7"]).select(parse_int("v"), parse_decimal("v"))
+    assert "RLIKE" not in typed._jdf.queryExecution().analyzed().toString()
+
+
+def test_dates_refuse_what_only_the_cast_accepts(spark):
+    values = ["2024-01-1T", "2024-01-1\t", "+202-01-01", "2024-1-015", "12024-1-01", "0000-00-00", "2024-01- 1"]
+    assert all(r[0] is None for r in one_column(spark, values).select(parse_date("v")).collect())
+
+
 def test_parse_date_forms(spark):
     values = ["2024-01-05", " 2024-01-05 ", "2024-01-05 10:30:00", "2024-01-05T10:30", "20240229", "20230229",
               "2024/3/7", "3/7/2024", "12/31/2024", "2024-02-30", "2024", "2024-01", "2024-01-05 junk",
