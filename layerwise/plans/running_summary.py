@@ -44,8 +44,9 @@ def _publish(warehouse: Warehouse, change_id: str, shares: DataFrame, summary: D
     """Store the signed rows of a change and the summary that includes them, both at once."""
     shares = write_once(shares, "order-changes")
     summary = shares if summary is None else summary.unionByName(shares.drop("order_number"))
-    # In order of their numbers, the rows of few orders are found without reading all files.
-    tables = {ORDER_CHANGES: shares.sort("order_number"), SUMMARY: _added_up(summary, *GROUP)}
+    # With each file in order of the numbers, the rows of few orders are found in few of its pages,
+    # and no row has to move for it.
+    tables = {ORDER_CHANGES: shares.sortWithinPartitions("order_number"), SUMMARY: _added_up(summary, *GROUP)}
     warehouse.replace_all("gold", tables, refresh_id=change_id)
 
 

@@ -37,3 +37,14 @@ def test_changes_keep_the_summary_equal_to_a_full_one(spark):
     running_summary.start(warehouse, flat(*new))
     running_summary.apply_change(warehouse, "after a new start", flat(new[1]).select("order_number"))
     assert rows(running_summary.summary(warehouse)) == rows(gold.sales_summary(flat(new[0], new[2])))
+
+
+def test_order_changes_are_stored_in_order_without_moving_them_again(spark, monkeypatch):
+    stored = {}
+    monkeypatch.setattr(Warehouse, "replace_all", lambda self, layer, tables, **_: stored.update(tables))
+    lines = [(f"A{i * 7 % 50:02}", MAY, "Peru", "Toys", 1, D(5), D(2)) for i in range(50)]
+    running_summary.start(Warehouse(spark, run_folder(spark, "warehouse")), spark.createDataFrame(lines, FLAT))
+    changes = stored[running_summary.ORDER_CHANGES]
+    assert "Exchange" not in changes._jdf.queryExecution().executedPlan().toString()
+    parts = changes.select("order_number").rdd.glom().collect()
+    assert sum(map(len, parts)) == 50 and all(part == sorted(part) for part in parts)
